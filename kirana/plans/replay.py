@@ -1 +1,9 @@
-"""Replay of incoming batches in order."""
+"""Replay of every incoming batch in order, all or nothing per batch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def replay_order_batches(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    raise NotImplementedError("replay of incoming batches is not built yet")

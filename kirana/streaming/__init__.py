@@ -1 +1,8 @@
 """Structured Streaming jobs over the incoming feeds."""
+
+from kirana.streaming.intake import stream_order_intake
+from kirana.streaming.jobs import (stream_daily_product_demand, stream_hourly_order_revenue,
+                                   stream_order_status, stream_stock_ledger)
+
+__all__ = ["stream_daily_product_demand", "stream_hourly_order_revenue", "stream_order_intake",
+           "stream_order_status", "stream_stock_ledger"]
