@@ -26,12 +26,18 @@ def _line_gross(q="quantity", p="unit_price"):
     return F.col(q).cast("decimal(10,0)") * F.col(p)
 
 
+def distinct_orders(orders: DataFrame) -> DataFrame:
+    """Each order once.  Rows of the orders export that share an order_id are copies of one order,
+    so keeping one row per order_id removes exactly the repeated rows (one shuffle, combined
+    map-side), and counting rows afterwards counts distinct orders."""
+    return orders.dropDuplicates(["order_id"])
+
+
 def customer_order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders, spend and first/last order date per customer, customers without orders included."""
-    per_customer = (orders.select("order_id", "customer_id", "order_date", "total_amount").distinct()
-                    .where(F.col("customer_id").isNotNull())
+    per_customer = (distinct_orders(orders).where(F.col("customer_id").isNotNull())
                     .groupBy("customer_id")
-                    .agg(F.count_distinct("order_id").alias("orders"),
+                    .agg(F.count("*").alias("orders"),
                          F.sum("total_amount").cast("decimal(22,2)").alias("spend"),
                          F.min("order_date").alias("first_order"),
                          F.max("order_date").alias("last_order")))
@@ -65,8 +71,7 @@ def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame
              .where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
              .groupBy("order_id")
              .agg(F.sum(_line_net()).alias("net"), F.sum(_line_gross()).alias("gross")))
-    o = (orders.select("order_id", "total_amount").distinct()
-         .where(F.col("total_amount").isNotNull()))
+    o = distinct_orders(orders.select("order_id", "total_amount")).where(F.col("total_amount").isNotNull())
     joined = o.join(lines, "order_id", "left")
     net = F.coalesce(F.col("net"), F.lit(0)).cast("decimal(38,6)")
     gross = F.coalesce(F.col("gross"), F.lit(0)).cast("decimal(38,2)")
@@ -94,9 +99,9 @@ def top_products_by_revenue(items: DataFrame, products: DataFrame, k: int = 10)
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
     """Distinct orders and stored revenue per calendar month and status."""
-    o = orders.distinct().where(F.col("order_date").isNotNull())
+    o = distinct_orders(orders).where(F.col("order_date").isNotNull())
     return (o.groupBy(F.trunc("order_date", "month").alias("month"), "status")
-            .agg(F.count_distinct("order_id").alias("orders"),
+            .agg(F.count("*").alias("orders"),
                  F.sum("total_amount").cast("decimal(22,2)").alias("revenue")))
 
 
@@ -126,10 +131,10 @@ def revenue_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Orders are first reduced to one row per customer; only then are they matched to that
     customer's distinct states, so a very active customer is one row in the join.
     """
-    per_customer = (orders.select("order_id", "customer_id", "total_amount").distinct()
+    per_customer = (distinct_orders(orders.select("order_id", "customer_id", "total_amount"))
                     .where(F.col("customer_id").isNotNull())
                     .groupBy("customer_id")
-                    .agg(F.count_distinct("order_id").alias("orders"), F.sum("total_amount").alias("revenue")))
+                    .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("revenue")))
     states = customers.select("customer_id", "state").distinct()
     return (states.join(per_customer, "customer_id", "inner")
             .groupBy("state")

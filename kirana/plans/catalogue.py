@@ -307,3 +307,31 @@ def csv_read_inferred(spark: SparkSession, source: str, out_dir: str | None = No
     path = f"{out_dir or new_run_dir(spark, 'catalogue_csv_inferred')}/catalogue_csv"
     write_csv(_catalogue(spark, source), path, mode="errorifexists")
     return infer_types(blank_tokens_to_null(read_csv(spark, path)))
+
+
+def _token_null(col: str) -> str:
+    tokens = ", ".join("'" + t + "'" for t in ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"))
+    return f"CASE WHEN {col} IN ({tokens}) THEN NULL ELSE {col} END AS {col}"
+
+
+CATALOGUE_CSV_ROUNDTRIP_SQL = f"""
+SELECT line_no, product_id, {_token_null('title')}, {_token_null('category')}, rating, ratings_count,
+       {_token_null('seller_name')}, {_token_null('product_description')}, {_token_null('initial_price')},
+       {_token_null('final_price')}, {_token_null('availability')}
+FROM catalogue_raw
+"""
+
+COLUMN_PROFILE_SQL = """
+SELECT * FROM (
+  SELECT 0 AS position, 'line_no' AS column_name, 'bigint' AS data_type, COUNT(line_no) AS non_null FROM catalogue_raw
+  UNION ALL SELECT 1, 'product_id', 'bigint', COUNT(product_id) FROM catalogue_raw
+  UNION ALL SELECT 2, 'title', 'string', COUNT(title) FROM catalogue_raw
+  UNION ALL SELECT 3, 'category', 'string', COUNT(category) FROM catalogue_raw
+  UNION ALL SELECT 4, 'rating', 'double', COUNT(*) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating)) FROM catalogue_raw
+  UNION ALL SELECT 5, 'ratings_count', 'bigint', COUNT(ratings_count) FROM catalogue_raw
+  UNION ALL SELECT 6, 'seller_name', 'string', COUNT(seller_name) FROM catalogue_raw
+  UNION ALL SELECT 7, 'product_description', 'string', COUNT(product_description) FROM catalogue_raw
+  UNION ALL SELECT 8, 'initial_price', 'string', COUNT(initial_price) FROM catalogue_raw
+  UNION ALL SELECT 9, 'final_price', 'string', COUNT(final_price) FROM catalogue_raw
+  UNION ALL SELECT 10, 'availability', 'string', COUNT(availability) FROM catalogue_raw)
+"""

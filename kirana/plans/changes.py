@@ -155,3 +155,32 @@ SELECT state, category, COUNT(*) AS row_count, CAST(SUM(quantity) AS BIGINT) AS
        SUM(sales) AS sales, SUM(profit) AS profit
 FROM sales_sheet GROUP BY state, category
 """
+
+
+WRITE_ORDERS_LAYOUT_SQL = "SELECT * FROM shop_orders"
+
+WRITE_CUSTOMERS_LAYOUT_SQL = "SELECT * FROM shop_customers"
+
+APPEND_ROWS_SQL = """
+WITH r AS (SELECT * REPLACE (COALESCE(status, 'Pending') AS status) FROM incoming_orders),
+     conflict AS (SELECT order_id FROM (SELECT DISTINCT * FROM r) GROUP BY order_id HAVING COUNT(*) > 1),
+     valid AS (
+  SELECT DISTINCT * FROM r
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_ts IS NOT NULL AND total_amount IS NOT NULL
+    AND status IN ('Pending', 'Shipped', 'Delivered', 'Cancelled') AND total_amount >= 0
+    AND customer_id IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
+    AND order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)
+    AND order_id NOT IN (SELECT order_id FROM conflict))
+SELECT order_id, customer_id, order_date, status, total_amount FROM shop_orders
+UNION ALL
+SELECT order_id, customer_id, CAST(order_ts AT TIME ZONE 'UTC' AS DATE), status, total_amount FROM valid
+"""
+
+IMPORT_SALES_SHEET_SQL = """
+SELECT * REPLACE (CAST(CASE
+    WHEN regexp_matches(order_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN try_strptime(order_date, '%m/%d/%Y')
+    WHEN regexp_matches(order_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(order_date, '%Y-%m-%d')
+    WHEN regexp_matches(order_date, '^[0-9]{2}-[0-9]{2}-[0-9]{4}$') THEN try_strptime(order_date, '%d-%m-%Y')
+  END AS DATE) AS order_date)
+FROM sales_sheet
+"""

@@ -46,7 +46,7 @@ def approx_order_total_quantiles(spark: SparkSession, source: str, rank_error: f
     return approx_quantiles(orders, "total_amount", list(ORDER_TOTAL_LEVELS), rank_error)
 
 
-def approx_distinct_buyers(spark: SparkSession, source: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, source: str, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct customers per product, from lines matched to their orders."""
     items = load_table(spark, source, "order_items").select("product_id", "order_id")
     buyers = (load_table(spark, source, "shop_orders").select("order_id", "customer_id")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,6 +113,9 @@ def clean_catalogue(spark: SparkSession, source: str, out_dir: str | None = None
 
 LOAD_ORDER = ("shop_customers", "shop_products", "shop_orders", "order_items")
 
+QUARANTINE = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_id", T.LongType()),
+                           T.StructField("failed_rules", T.ArrayType(T.StringType()))])
+
 
 def _any(conditions: list[Column]) -> Column:
     """True when any condition is true; a NULL condition counts as false."""
@@ -161,25 +165,21 @@ def load_order_tables_job(spark: SparkSession, source: str, output_dir: str) ->
     *accepted* parent rows only.  Accepted tables are written first and read back, so each child
     is judged against what was actually written.
     """
-    quarantine = []
     accepted: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
         spec = ORDER_TABLES[name]
         rows = load_table(spark, source, name).distinct()
-        judged = judge_table(rows, spec, accepted)
+        # Judged once and kept (spilling to disk as needed) for its two writes; a lost block is
+        # recomputed from the lineage.
+        judged = judge_table(rows, spec, accepted).persist(StorageLevel.MEMORY_AND_DISK)
         write_table(judged.where(F.size("_failed") == 0).select(*spec.columns), f"{output_dir}/tables/{name}")
+        write_table(judged.where(F.size("_failed") > 0)
+                    .select(F.lit(name).alias("table_name"), F.col(spec.key).alias("row_id"),
+                            F.col("_failed").alias("failed_rules")),
+                    f"{output_dir}/quarantine/table={name}")
+        judged.unpersist()
         accepted[name] = read_written(spark, f"{output_dir}/tables/{name}", spec.schema)
-        quarantine.append(judged.where(F.size("_failed") > 0)
-                          .select(F.lit(name).alias("table_name"), F.col(spec.key).alias("row_id"),
-                                  F.col("_failed").alias("failed_rules")))
-    out = quarantine[0]
-    for q in quarantine[1:]:
-        out = out.unionByName(q)
-    write_table(out, f"{output_dir}/quarantine")
-    return read_written(spark, f"{output_dir}/quarantine",
-                        T.StructType([T.StructField("table_name", T.StringType()),
-                                      T.StructField("row_id", T.LongType()),
-                                      T.StructField("failed_rules", T.ArrayType(T.StringType()))]))
+    return read_written(spark, f"{output_dir}/quarantine", QUARANTINE).select(*QUARANTINE.names)
 
 
 def load_order_tables(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
@@ -222,3 +222,71 @@ def place_orders(spark: SparkSession, source: str, batch_id: int | None = None,
     """Violations of one incoming batch (by default the first); the batch is applied when there are none."""
     b = first_batch(spark, source) if batch_id is None else batch_id
     return place_orders_job(spark, source, b, out_dir or new_run_dir(spark, "place_orders"))
+
+
+LOAD_ORDER_TABLES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM shop_customers),
+     p AS (SELECT DISTINCT * FROM shop_products),
+     o AS (SELECT DISTINCT * FROM shop_orders),
+     i AS (SELECT DISTINCT * FROM order_items),
+     cj AS (SELECT customer_id AS row_id, list_sort(list_filter([
+         CASE WHEN customer_id IS NULL OR first_name IS NULL OR last_name IS NULL OR email IS NULL OR city IS NULL
+                   OR state IS NULL OR join_date IS NULL THEN 'not_null' END,
+         CASE WHEN length(first_name) > 50 OR length(last_name) > 50 OR length(email) > 100 OR length(city) > 50
+                   OR length(state) > 50 THEN 'too_long' END,
+         CASE WHEN customer_id IN (SELECT customer_id FROM c GROUP BY customer_id HAVING COUNT(*) > 1) THEN 'primary_key' END,
+         CASE WHEN email IN (SELECT email FROM c WHERE email IS NOT NULL GROUP BY email HAVING COUNT(*) > 1) THEN 'unique_email' END
+         ], lambda x: x IS NOT NULL)) AS f FROM c),
+     pj AS (SELECT product_id AS row_id, list_sort(list_filter([
+         CASE WHEN product_id IS NULL OR product_name IS NULL OR category IS NULL OR brand IS NULL OR unit_price IS NULL
+                   OR stock_qty IS NULL THEN 'not_null' END,
+         CASE WHEN length(product_name) > 100 OR length(category) > 50 OR length(brand) > 50 THEN 'too_long' END,
+         CASE WHEN product_id IN (SELECT product_id FROM p GROUP BY product_id HAVING COUNT(*) > 1) THEN 'primary_key' END,
+         CASE WHEN unit_price <= 0 OR stock_qty < 0 THEN 'check' END
+         ], lambda x: x IS NOT NULL)) AS f FROM p),
+     oj AS (SELECT order_id AS row_id, list_sort(list_filter([
+         CASE WHEN order_id IS NULL OR customer_id IS NULL OR order_date IS NULL OR status IS NULL
+                   OR total_amount IS NULL THEN 'not_null' END,
+         CASE WHEN length(status) > 20 THEN 'too_long' END,
+         CASE WHEN order_id IN (SELECT order_id FROM o GROUP BY order_id HAVING COUNT(*) > 1) THEN 'primary_key' END,
+         CASE WHEN total_amount < 0 OR status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled') THEN 'check' END,
+         CASE WHEN customer_id IS NOT NULL AND customer_id NOT IN (SELECT row_id FROM cj WHERE len(f) = 0) THEN 'foreign_key' END
+         ], lambda x: x IS NOT NULL)) AS f FROM o),
+     ij AS (SELECT item_id AS row_id, list_sort(list_filter([
+         CASE WHEN item_id IS NULL OR order_id IS NULL OR product_id IS NULL OR quantity IS NULL
+                   OR unit_price IS NULL THEN 'not_null' END,
+         CASE WHEN item_id IN (SELECT item_id FROM i GROUP BY item_id HAVING COUNT(*) > 1) THEN 'primary_key' END,
+         CASE WHEN quantity <= 0 OR unit_price <= 0 OR discount_pct < 0 OR discount_pct > 100 THEN 'check' END,
+         CASE WHEN (order_id IS NOT NULL AND order_id NOT IN (SELECT row_id FROM oj WHERE len(f) = 0))
+                OR (product_id IS NOT NULL AND product_id NOT IN (SELECT row_id FROM pj WHERE len(f) = 0))
+              THEN 'foreign_key' END
+         ], lambda x: x IS NOT NULL)) AS f FROM i)
+SELECT 'shop_customers' AS table_name, row_id, f AS failed_rules FROM cj WHERE len(f) > 0
+UNION ALL SELECT 'shop_products', row_id, f FROM pj WHERE len(f) > 0
+UNION ALL SELECT 'shop_orders', row_id, f FROM oj WHERE len(f) > 0
+UNION ALL SELECT 'order_items', row_id, f FROM ij WHERE len(f) > 0
+"""
+
+PLACE_ORDERS_SQL = """
+WITH b AS (SELECT MIN(batch_id) AS b FROM incoming_orders),
+     bo AS (SELECT DISTINCT * REPLACE (COALESCE(status, 'Pending') AS status) FROM incoming_orders
+            WHERE batch_id = (SELECT b FROM b)),
+     bi AS (SELECT DISTINCT * FROM incoming_items WHERE batch_id = (SELECT b FROM b))
+SELECT 'order' AS entity, order_id AS id, 'unknown_customer' AS rule FROM bo
+  WHERE customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
+UNION SELECT 'order', order_id, 'order_exists' FROM bo WHERE order_id IN (SELECT order_id FROM shop_orders)
+UNION SELECT 'order', order_id, 'bad_status' FROM bo WHERE status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')
+UNION SELECT 'order', order_id, 'negative_total' FROM bo WHERE total_amount < 0
+UNION SELECT 'item', item_id, 'item_exists' FROM bi WHERE item_id IN (SELECT item_id FROM order_items)
+UNION SELECT 'item', item_id, 'unknown_order' FROM bi
+  WHERE order_id NOT IN (SELECT order_id FROM bo) AND order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)
+UNION SELECT 'item', item_id, 'unknown_product' FROM bi
+  WHERE product_id NOT IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL)
+UNION SELECT 'item', item_id, 'bad_quantity' FROM bi WHERE quantity <= 0
+UNION SELECT 'item', item_id, 'bad_price' FROM bi WHERE unit_price <= 0
+UNION SELECT 'item', item_id, 'bad_discount' FROM bi WHERE discount_pct < 0 OR discount_pct > 100
+UNION SELECT 'product', d.product_id, 'short_stock'
+  FROM (SELECT product_id, SUM(quantity) AS q FROM bi GROUP BY product_id) d
+  LEFT JOIN (SELECT product_id, MIN(stock_qty) AS s FROM shop_products GROUP BY product_id) s ON d.product_id = s.product_id
+  WHERE COALESCE(s.s, 0) - d.q < 0
+"""

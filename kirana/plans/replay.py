@@ -62,19 +62,30 @@ class _Inputs:
         bi = (bi.join(own_orders, ["batch_id", "order_id"], "left")
               .withColumn("_own", F.coalesce("_own", F.lit(False))))
         bi = flag_membership(bi, "order_id", self.orders.select("order_id"), "_order_stored")
+        bo, bi = bo.checkpoint(), bi.checkpoint()
         self.static = self._static_violations(bo, bi).checkpoint()
-        # Orders and items a batch would add that the stored tables do not already hold.
-        self.new_orders = bo.where(~F.col("_stored")).select("batch_id", "order_id").distinct().checkpoint()
-        self.new_items = bi.where(~F.col("_stored")).select("batch_id", "item_id").distinct().checkpoint()
-        # Lines whose order is neither in their own batch nor stored: an earlier batch must supply it.
-        self.needs_order = (bi.where(~F.col("_own") & ~F.col("_order_stored"))
-                            .select("batch_id", "item_id", "order_id").distinct().checkpoint())
+        # The keys a batch shares with other batches, in one table:
+        #   order -- an order id the batch adds that the stored tables do not hold,
+        #   item  -- likewise for item ids,
+        #   needs -- a line whose order is neither in its own batch nor stored (item_id, order_id).
+        keys = (bo.where(~F.col("_stored")).select(F.lit("order").alias("kind"), "batch_id",
+                                                    F.col("order_id").alias("key"), F.lit(None).cast("bigint").alias("ref"))
+                .unionByName(bi.where(~F.col("_stored")).select(F.lit("item").alias("kind"), "batch_id",
+                                                                F.col("item_id").alias("key"),
+                                                                F.lit(None).cast("bigint").alias("ref")))
+                .unionByName(bi.where(~F.col("_own") & ~F.col("_order_stored"))
+                             .select(F.lit("needs").alias("kind"), "batch_id", F.col("item_id").alias("key"),
+                                     F.col("order_id").alias("ref")))
+                .distinct().checkpoint())
+        self.new_orders = keys.where(F.col("kind") == "order").select("batch_id", F.col("key").alias("order_id"))
+        self.new_items = keys.where(F.col("kind") == "item").select("batch_id", F.col("key").alias("item_id"))
+        self.needs_order = keys.where(F.col("kind") == "needs").select("batch_id", F.col("key").alias("item_id"),
+                                                                       F.col("ref").alias("order_id"))
         stock = self.products.groupBy("product_id").agg(F.coalesce(F.min("stock_qty"), F.lit(0)).alias("stock"))
-        self.demand = (self.batch_items.groupBy("batch_id", "product_id").agg(F.sum("quantity").alias("demand"))
+        self.demand = (bi.groupBy("batch_id", "product_id").agg(F.sum("quantity").alias("demand"))
                        .join(stock, "product_id", "left")
                        .withColumn("stock", F.coalesce("stock", F.lit(0))).checkpoint())
-        self.batches = (self.batch_orders.select("batch_id").unionByName(self.batch_items.select("batch_id"))
-                        .distinct().checkpoint())
+        self.batches = bo.select("batch_id").unionByName(bi.select("batch_id")).distinct()
 
     def _static_violations(self, bo: DataFrame, bi: DataFrame) -> DataFrame:
         bo = flag_membership(bo, "customer_id", self.customers.select("customer_id"), "_known_customer")
@@ -146,18 +157,21 @@ def replay_order_batches_job(spark: SparkSession, source: str, output_dir: str,
     checkpoint_root(spark)
     inp = _Inputs(spark, source)
     log_path = f"{output_dir}/decision_log"
-    logged = _load_decisions(spark, log_path)
     statically_bad = inp.static.select("batch_id").distinct().withColumn("_bad", F.lit(True))
-    decisions = (inp.batches.join(statically_bad, "batch_id", "left")
-                 .select("batch_id", F.when(F.col("_bad"), F.lit(REFUSED)).otherwise(F.lit(OPEN)).alias("decision")))
-    if logged is not None:
-        done = logged.groupBy("batch_id").agg(F.first("decision").alias("_logged"))
-        decisions = (decisions.join(done, "batch_id", "left")
-                     .select("batch_id", F.coalesce("_logged", "decision").alias("decision")))
-    else:
-        decisions.where(F.col("decision") == REFUSED).withColumn("round", F.lit(0)) \
-            .write.mode("append").parquet(log_path)
-    decisions = decisions.checkpoint()
+    initial = (inp.batches.join(statically_bad, "batch_id", "left")
+               .select("batch_id", F.when(F.col("_bad"), F.lit(REFUSED)).otherwise(F.lit(OPEN)).alias("decision"))
+               .checkpoint())
+    if _load_decisions(spark, log_path) is None:
+        (initial.where(F.col("decision") == REFUSED).withColumn("round", F.lit(0))
+         .write.mode("append").parquet(log_path))
+
+    def current() -> DataFrame:
+        # Rebuilt from the log each round, so the plan never grows with the number of rounds.
+        done = _load_decisions(spark, log_path).groupBy("batch_id").agg(F.first("decision").alias("_logged"))
+        return (initial.join(done, "batch_id", "left")
+                .select("batch_id", F.coalesce("_logged", "decision").alias("decision")))
+
+    decisions = current()
     round_no = 0
     while decisions.where(F.col("decision") == OPEN).limit(1).count() > 0 and round_no < max_rounds:
         round_no += 1
@@ -169,10 +183,9 @@ def replay_order_batches_job(spark: SparkSession, source: str, output_dir: str,
                            F.when(F.coalesce("any_bad", F.lit(False)), F.lit(REFUSED))
                            .when(F.coalesce("all_ok", F.lit(True)), F.lit(ACCEPTED))
                            .otherwise(F.lit(OPEN)).alias("decision"))
-                   .where(F.col("decision") != OPEN).checkpoint())
+                   .where(F.col("decision") != OPEN))
         decided.withColumn("round", F.lit(round_no)).write.mode("append").parquet(log_path)
-        decisions = (decisions.join(decided.withColumnRenamed("decision", "_new"), "batch_id", "left")
-                     .select("batch_id", F.coalesce("_new", "decision").alias("decision")).checkpoint())
+        decisions = current()
     if decisions.where(F.col("decision") == OPEN).limit(1).count() > 0:
         return None
     return _publish(spark, inp, decisions, output_dir)
