@@ -162,3 +162,30 @@ def incoming_batch_report(incoming: DataFrame, lateness: str = "1 hour") -> Data
             .agg(F.sum("rows").cast("bigint").alias("rows"), F.count("*").alias("orders"),
                  (F.sum("rows") - F.sum("distinct_rows")).cast("bigint").alias("copies"),
                  F.sum("late").cast("bigint").alias("late_orders")))
+
+
+def sheet_monthly_sales(imported_sheet: DataFrame) -> DataFrame:
+    """Rows, quantity, sales and profit of the typed sales sheet per calendar month of order date.
+
+    Rows whose date text could not be read form the NULL month, so nothing is silently dropped.
+    """
+    return (imported_sheet.groupBy(F.trunc("order_date", "month").alias("month"))
+            .agg(F.count("*").alias("row_count"), F.sum("quantity").cast("bigint").alias("quantity"),
+                 F.sum("sales").alias("sales"), F.sum("profit").alias("profit")))
+
+
+def line_price_deviation(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per known product: its list price and how many distinct lines were priced below or above it.
+
+    A product's list price is its smallest non-NULL unit_price when its rows disagree.  Lines with a
+    NULL price are not counted.
+    """
+    list_price = (products.where(F.col("unit_price").isNotNull())
+                  .groupBy("product_id").agg(F.min("unit_price").alias("list_price")))
+    per_product = (items.distinct().where(F.col("unit_price").isNotNull())
+                   .join(list_price, "product_id", "inner")
+                   .groupBy("product_id", "list_price")
+                   .agg(F.count("*").alias("lines"),
+                        F.count_if(F.col("unit_price") < F.col("list_price")).alias("lines_below_list"),
+                        F.count_if(F.col("unit_price") > F.col("list_price")).alias("lines_above_list")))
+    return per_product

@@ -130,11 +130,17 @@ def write_customers_layout(spark: SparkSession, source: str, out_dir: str | None
 SALES_SHEET_VIEW = "sample - superstore"
 
 
+def import_sales_sheet_job(spark: SparkSession, source: str,
+                           view_name: str = SALES_SHEET_VIEW) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Import the sheet as a view under a spaced name; returns the view and its (column, type) list."""
+    import_sheet(load_table(spark, source, "sales_sheet", SALES_SHEET), view_name)
+    described = [(r["col_name"], r["data_type"]) for r in describe_view(spark, view_name).collect()]
+    return spark.table(f"`{view_name}`"), described
+
+
 def import_sales_sheet(spark: SparkSession, source: str, view_name: str = SALES_SHEET_VIEW) -> DataFrame:
     """The sales sheet with its order date typed, registered as a view under a spaced name."""
-    import_sheet(load_table(spark, source, "sales_sheet", SALES_SHEET), view_name)
-    describe_view(spark, view_name)
-    return spark.table(f"`{view_name}`")
+    return import_sales_sheet_job(spark, source, view_name)[0]
 
 
 def sheet_customer_names(spark: SparkSession, source: str) -> DataFrame:
@@ -184,3 +190,15 @@ SELECT * REPLACE (CAST(CASE
   END AS DATE) AS order_date)
 FROM sales_sheet
 """
+
+
+def sheet_monthly_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly rows, quantity, sales and profit of the raw sales sheet, by its typed order date."""
+    return reports.sheet_monthly_sales(import_sheet(load_table(spark, source, "sales_sheet", SALES_SHEET)))
+
+
+SHEET_MONTHLY_SALES_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, COUNT(*) AS row_count,
+       CAST(SUM(quantity) AS BIGINT) AS quantity, SUM(sales) AS sales, SUM(profit) AS profit
+FROM ({IMPORT_SALES_SHEET_SQL}) GROUP BY 1
+"""

@@ -346,3 +346,18 @@ SELECT cs.state, COUNT(DISTINCT o.order_id) AS orders, COUNT(DISTINCT o.customer
        CAST(SUM(o.total_amount) AS DECIMAL(22,2)) AS revenue
 FROM o JOIN cs ON o.customer_id = cs.customer_id GROUP BY cs.state
 """
+
+
+def line_price_deviation(spark: SparkSession, source: str) -> DataFrame:
+    """Per known product: list price and distinct lines priced below or above it."""
+    return reports.line_price_deviation(_t(spark, source, "order_items"), _t(spark, source, "shop_products"))
+
+
+LINE_PRICE_DEVIATION_SQL = """
+WITH lp AS (SELECT product_id, MIN(unit_price) AS list_price FROM shop_products WHERE unit_price IS NOT NULL GROUP BY product_id),
+     l AS (SELECT DISTINCT * FROM order_items WHERE unit_price IS NOT NULL)
+SELECT l.product_id, lp.list_price, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE l.unit_price < lp.list_price) AS lines_below_list,
+       COUNT(*) FILTER (WHERE l.unit_price > lp.list_price) AS lines_above_list
+FROM l JOIN lp ON l.product_id = lp.product_id GROUP BY l.product_id, lp.list_price
+"""
