@@ -59,10 +59,14 @@ def as_item_rows(incoming_items: DataFrame) -> DataFrame:
     return incoming_items.select(*ORDER_ITEMS.columns)
 
 
+def valid_order_rows(validated: DataFrame) -> DataFrame:
+    """The valid incoming rows, each distinct row once, as rows of the orders table."""
+    return as_order_rows(validated.where("valid").drop("valid", "failed_rules").distinct())
+
+
 def append_valid_orders(orders: DataFrame, validated: DataFrame) -> DataFrame:
     """The orders table followed by the valid incoming rows, each distinct row once."""
-    new_rows = as_order_rows(validated.where("valid").drop("valid", "failed_rules").distinct())
-    return orders.select(*ORDERS.columns).unionByName(new_rows)
+    return orders.select(*ORDERS.columns).unionByName(valid_order_rows(validated))
 
 
 def net_movements(moves: DataFrame) -> DataFrame:
@@ -148,13 +152,23 @@ def batch_violations(batch_orders: DataFrame, batch_items: DataFrame, customers:
     return order_v.unionByName(item_v).unionByName(short).distinct()
 
 
+def reduce_stock(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every product row with its stock reduced by the summed quantity of ``lines`` for it."""
+    demand = lines.groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
+    joined = products.join(demand, "product_id", "left")
+    stock = (F.col("stock_qty") - F.coalesce(F.col("_taken"), F.lit(0))).cast("int")
+    return joined.select(*[stock.alias(c) if c == "stock_qty" else F.col(c) for c in products.columns])
+
+
+def batch_additions(batch_orders: DataFrame, batch_items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows a batch appends to the orders and order-lines tables (each distinct row once)."""
+    return as_order_rows(batch_orders.distinct()), as_item_rows(batch_items.distinct())
+
+
 def apply_batch(orders: DataFrame, items: DataFrame, products: DataFrame,
                 batch_orders: DataFrame, batch_items: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three tables after a batch: orders and lines appended, stock reduced by summed quantities."""
-    new_orders = orders.select(*ORDERS.columns).unionByName(as_order_rows(batch_orders.distinct()))
-    new_items = items.select(*ORDER_ITEMS.columns).unionByName(as_item_rows(batch_items.distinct()))
-    demand = batch_items.distinct().groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
-    joined = products.join(demand, "product_id", "left")
-    stock = (F.col("stock_qty") - F.coalesce(F.col("_taken"), F.lit(0))).cast("int")
-    new_products = joined.select(*[stock.alias(c) if c == "stock_qty" else F.col(c) for c in products.columns])
-    return new_orders, new_items, new_products
+    new_orders, new_items = batch_additions(batch_orders, batch_items)
+    return (orders.select(*ORDERS.columns).unionByName(new_orders),
+            items.select(*ORDER_ITEMS.columns).unionByName(new_items),
+            reduce_stock(products, batch_items.distinct()))

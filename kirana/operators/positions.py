@@ -54,10 +54,13 @@ def global_index(df: DataFrame, order_col: str, index_col: str = "row_index",
     """Add a gap-free 0-based index in ascending ``order_col`` order (``order_col`` unique, not NULL).
 
     Rows are numbered inside quantile buckets in parallel; each bucket's start offset comes from the
-    per-bucket row counts, a table with one row per bucket.
+    per-bucket row counts, a table with one row per bucket.  The input is checkpointed first, since
+    it is read three times (bucket bounds, bucket counts, numbering); pass it narrowed to the
+    columns needed.
     """
+    checkpoint_root(df.sparkSession)
     n = buckets or _partitions(df)
-    bucketed = _bucketed(df, order_col, n)
+    bucketed = _bucketed(df.checkpoint(), order_col, n)
     totals = [(r["_bucket"], r["n"]) for r in bucketed.groupBy("_bucket").agg(F.count("*").alias("n")).collect()]
     offsets = _offsets(totals)
     w = Window.partitionBy("_bucket").orderBy(order_col)
@@ -65,13 +68,14 @@ def global_index(df: DataFrame, order_col: str, index_col: str = "row_index",
             .drop("_bucket"))
 
 
-def _rank_values(counts: DataFrame, value_col: str, ranks: list[int], distinct: int) -> list[float]:
-    """Values at 0-based ``ranks`` of the multiset given by (value, n) rows."""
-    if distinct <= LOCAL_DISTINCT_LIMIT:
-        rows = sorted((r[value_col], r["n"]) for r in counts.collect())
-        values, weights = zip(*rows)
-        ends = np.cumsum(weights)
-        return [float(values[int(np.searchsorted(ends, k, side="right"))]) for k in ranks]
+def _local_rank_values(rows: list[tuple[float, int]], ranks: list[int]) -> list[float]:
+    values, weights = zip(*sorted(rows))
+    ends = np.cumsum(weights)
+    return [float(values[int(np.searchsorted(ends, k, side="right"))]) for k in ranks]
+
+
+def _parallel_rank_values(counts: DataFrame, value_col: str, ranks: list[int]) -> list[float]:
+    """Values at 0-based ``ranks`` of the multiset given by (value, n) rows, searched bucket by bucket."""
     bucketed = _bucketed(counts, value_col, _partitions(counts))
     totals = [(r["_bucket"], r["w"]) for r in bucketed.groupBy("_bucket").agg(F.sum("n").alias("w")).collect()]
     offsets = _offsets(totals)
@@ -91,20 +95,28 @@ def exact_median(df: DataFrame, col: str) -> float | None:
 
     The middle value, or the mean of the two middle values for an even count; ``None`` when no value
     is present.  Values are first counted per distinct value (a map-side combined aggregate), so the
-    work after the scan grows with the number of distinct values, not rows.
+    work after the scan grows with the number of distinct values, not rows.  Up to
+    ``LOCAL_DISTINCT_LIMIT`` distinct values the counts are fetched in one bounded pass and the
+    middle is found on the driver; beyond that the rank search runs in parallel quantile buckets.
     """
     c = F.col(col)
     present = df.where(c.isNotNull() & ~F.isnan(c.cast("double")))
     counts = present.groupBy(c.cast("double").alias("v")).agg(F.count("*").alias("n"))
-    stats = counts.agg(F.count("*").alias("d"), F.sum("n").alias("total")).first()
-    total = stats["total"] or 0
-    if total == 0:
+    head = counts.limit(LOCAL_DISTINCT_LIMIT + 1).collect()
+    if not head:
         return None
-    lo, hi = (total - 1) // 2, total // 2
-    values = _rank_values(counts, "v", sorted({lo, hi}), stats["d"])
-    a = values[0]
-    b = values[-1]
-    return (a + b) / 2.0
+    if len(head) <= LOCAL_DISTINCT_LIMIT:
+        rows = [(r["v"], r["n"]) for r in head]
+        total = sum(n for _, n in rows)
+        ranks = sorted({(total - 1) // 2, total // 2})
+        values = _local_rank_values(rows, ranks)
+    else:
+        checkpoint_root(df.sparkSession)
+        counts = counts.checkpoint()
+        total = counts.agg(F.sum("n")).first()[0]
+        ranks = sorted({(total - 1) // 2, total // 2})
+        values = _parallel_rank_values(counts, "v", ranks)
+    return (values[0] + values[-1]) / 2.0
 
 
 def consecutive_pair_counts(df: DataFrame, group_col: str, order_cols: list[str], value_col: str,

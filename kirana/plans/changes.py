@@ -16,7 +16,7 @@ from kirana.schemas import CUSTOMERS, ORDERS, PRODUCTS, SALES_SHEET
 from kirana.session import new_run_dir
 from kirana.sources.layout import read_layout, write_layout
 from kirana.sources.sheet import describe_view, import_sheet
-from kirana.sources.tables import load_table, read_written, write_table
+from kirana.sources.tables import load_table, read_version, read_written, table_path, write_table
 
 # Defaults declared by the order tables, by column.
 DECLARED_DEFAULTS = {"status": "Pending", "is_premium": False, "stock_qty": 0, "discount_pct": 0}
@@ -67,12 +67,14 @@ SELECT order_id, batch_id, len(failed_rules) = 0 AS valid, failed_rules FROM f
 
 
 def append_rows(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
-    """The orders table with the valid incoming orders appended, written to a new location."""
-    orders = load_table(spark, source, "shop_orders")
-    appended = chg.append_valid_orders(orders, _validated(spark, source))
-    path = f"{out_dir or new_run_dir(spark, 'append_rows')}/shop_orders"
-    write_table(appended, path)
-    return read_written(spark, path, ORDERS.schema)
+    """The orders table with the valid incoming orders appended.
+
+    Only the appended rows are written, into a new folder; the new table version is the stored
+    table together with that folder, so the stored table is neither copied nor touched.
+    """
+    appended = f"{out_dir or new_run_dir(spark, 'append_rows')}/shop_orders_appended"
+    write_table(chg.valid_order_rows(_validated(spark, source)), appended)
+    return read_version(spark, ORDERS.schema, table_path(source, "shop_orders"), appended)
 
 
 def adjust_stock(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:

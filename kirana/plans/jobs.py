@@ -192,8 +192,9 @@ def load_order_tables(spark: SparkSession, source: str, out_dir: str | None = No
 def place_orders_job(spark: SparkSession, source: str, batch_id: int, output_dir: str) -> DataFrame:
     """Apply batch ``batch_id`` all or nothing; returns the violations (empty when applied).
 
-    The three new tables are written only when the batch breaks no rule; otherwise nothing is
-    written and the existing tables stay as they are.
+    Only when the batch breaks no rule are its orders and lines written, as folders appended to the
+    stored orders and lines tables (which are never copied), together with the product table with
+    reduced stock; otherwise nothing is written and the existing tables stay as they are.
     """
     t = {n: load_table(spark, source, n) for n in ORDER_TABLES}
     batch_orders = load_table(spark, source, "incoming_orders").where(F.col("batch_id") == batch_id)
@@ -205,11 +206,10 @@ def place_orders_job(spark: SparkSession, source: str, batch_id: int, output_dir
                          T.StructType([T.StructField("entity", T.StringType()), T.StructField("id", T.LongType()),
                                        T.StructField("rule", T.StringType())]))
     if found.limit(1).count() == 0:
-        new_orders, new_items, new_products = chg.apply_batch(t["shop_orders"], t["order_items"],
-                                                              t["shop_products"], batch_orders, batch_items)
-        write_table(new_orders, f"{output_dir}/tables/shop_orders")
-        write_table(new_items, f"{output_dir}/tables/order_items")
-        write_table(new_products, f"{output_dir}/tables/shop_products")
+        new_orders, new_items = chg.batch_additions(batch_orders, batch_items)
+        write_table(new_orders, f"{output_dir}/appended/shop_orders")
+        write_table(new_items, f"{output_dir}/appended/order_items")
+        write_table(chg.reduce_stock(t["shop_products"], batch_items.distinct()), f"{output_dir}/tables/shop_products")
     return found
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from kirana.operators import changes as chg
 from kirana.operators.integrity import failed_rules, flag_membership
-from kirana.schemas import ORDER_ITEMS, ORDER_STATUSES, ORDERS
+from kirana.schemas import ORDER_STATUSES
 from kirana.session import checkpoint_root, new_run_dir
 from kirana.sources.tables import load_table, read_written, write_table
 
@@ -195,15 +195,9 @@ def _publish(spark: SparkSession, inp: _Inputs, decisions: DataFrame, output_dir
     accepted = decisions.where(F.col("decision") == ACCEPTED).select("batch_id")
     new_orders = inp.batch_orders.join(accepted, "batch_id", "left_semi")
     new_items = inp.batch_items.join(accepted, "batch_id", "left_semi")
-    write_table(inp.orders.select(*ORDERS.columns).unionByName(chg.as_order_rows(new_orders)),
-                f"{output_dir}/tables/shop_orders")
-    write_table(inp.items.select(*ORDER_ITEMS.columns).unionByName(chg.as_item_rows(new_items)),
-                f"{output_dir}/tables/order_items")
-    taken = new_items.groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
-    products = inp.products.join(taken, "product_id", "left")
-    stock = (F.col("stock_qty") - F.coalesce(F.col("_taken"), F.lit(0))).cast("int")
-    write_table(products.select(*[stock.alias(c) if c == "stock_qty" else F.col(c) for c in inp.products.columns]),
-                f"{output_dir}/tables/shop_products")
+    write_table(chg.as_order_rows(new_orders), f"{output_dir}/appended/shop_orders")
+    write_table(chg.as_item_rows(new_items), f"{output_dir}/appended/order_items")
+    write_table(chg.reduce_stock(inp.products, new_items), f"{output_dir}/tables/shop_products")
 
     final = decisions
     of = _first_batches(inp.new_orders, "order_id", final)

@@ -34,3 +34,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
+
+
+def read_version(spark: SparkSession, schema: T.StructType, *parts: str) -> DataFrame:
+    """A table version kept as several part folders: the stored table plus folders appended to it.
+
+    Appending a batch writes only the new rows; the large stored table is never copied.
+    """
+    return spark.read.schema(schema).parquet(*parts)

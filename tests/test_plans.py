@@ -8,7 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from kirana.plans import catalogue, changes, feeds, integrity, orders
+from kirana.plans import catalogue, feeds, integrity, orders
 from kirana.schemas import ORDERS
 from kirana.sources.layout import read_layout, write_layout
 from kirana.sources.tables import load_table
