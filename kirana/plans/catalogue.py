@@ -20,9 +20,6 @@ from kirana.session import new_run_dir
 from kirana.sources.csv import blank_tokens_to_null, infer_types, read_csv, write_csv
 from kirana.sources.tables import load_table
 
-PROFILE_TABLES = ("catalogue_raw", "shop_customers", "shop_products", "shop_orders", "order_items", "sales_sheet")
-
-
 def _catalogue(spark: SparkSession, source: str) -> DataFrame:
     return load_table(spark, source, "catalogue_raw")
 
