@@ -6,6 +6,7 @@ A declared schema spares Spark a footer scan for inference and pins the types th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.schemas import SCHEMAS
@@ -42,3 +43,15 @@ def read_version(spark: SparkSession, schema: T.StructType, *parts: str) -> Data
     Appending a batch writes only the new rows; the large stored table is never copied.
     """
     return spark.read.schema(schema).parquet(*parts)
+
+
+def load_typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows given by position (for example text columns of a sheet) as a table of ``schema``.
+
+    Columns are renamed by position and cast to the declared types; a value that does not fit its
+    type becomes NULL, so :func:`kirana.operators.integrity.cast_violations` can report it.
+    """
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"expected {len(schema.fields)} columns, got {len(df.columns)}")
+    renamed = df.toDF(*schema.names)
+    return renamed.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -262,3 +262,27 @@ def test_key_and_unique_checks(spark):
     assert keys == {1: 2, None: 1}
     emails = {r.email: r.customers for r in integrity.unique_violations(c, "email", "customer_id").collect()}
     assert emails == {"x@y.test": 2}
+
+
+def test_positional_typed_load_and_cast_violations(spark):
+    from kirana.operators.integrity import cast_violations
+    from kirana.sources.tables import load_typed
+    # Made-up product rows received as text, one with an overflowing price and a malformed stock.
+    raw = spark.createDataFrame([("1", "a", "c", "b", "12.50", "3"), ("2", "b", "c", "b", "123456789012.00", "x")],
+                                "c1 string, c2 string, c3 string, c4 string, c5 string, c6 string")
+    typed = load_typed(raw, PRODUCTS.schema)
+    assert typed.schema == PRODUCTS.schema
+    assert [(r.product_id, r.unit_price, r.stock_qty) for r in typed.orderBy("product_id").collect()] == \
+        [(1, D("12.50"), 3), (2, None, None)]
+    named = raw.toDF(*PRODUCTS.schema.names)
+    bad = {(r.row_id, r.column_name) for r in cast_violations(named, PRODUCTS.schema, "shop_products", "product_id").collect()}
+    assert bad == {("2", "unit_price"), ("2", "stock_qty")}
+    dates = spark.createDataFrame([("1", "2024-02-30"), ("2", "2024-02-29")], "customer_id string, join_date string")
+    assert [r.row_id for r in cast_violations(dates, CUSTOMERS.schema, "c", "customer_id").collect()] == ["1"]
+
+
+def test_stamp_date(spark):
+    from kirana.functions.dates import stamp_date
+    df = stamp_date(spark.createDataFrame([(1,)], "order_id long"), "order_date", dt.date(2024, 8, 1))
+    assert df.first()["order_date"] == dt.date(2024, 8, 1)
+    assert stamp_date(df, "order_date").first()["order_date"] is not None

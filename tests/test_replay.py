@@ -77,7 +77,7 @@ def sequential_replay(folder):
     return out
 
 
-@pytest.mark.parametrize("scale", ["sf0.001"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_replay_matches_sequential(spark, out_dir, scale):
     from tests.conftest import data_root
     folder = os.path.join(data_root(), scale)
