@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from kirana.operators import changes as chg
 from kirana.operators.integrity import failed_rules, flag_membership
 from kirana.schemas import ORDER_STATUSES
-from kirana.session import checkpoint_root, new_run_dir
+from kirana.session import new_run_dir
 from kirana.sources.tables import load_table, read_written, write_table
 
 ACCEPTED, REFUSED, OPEN = "accepted", "refused", "open"
@@ -49,7 +49,9 @@ _DECISIONS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructFiel
 class _Inputs:
     """Batch rows and the per-batch key tables the rounds work on, each computed once."""
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: str, work_dir: str):
+        self.spark = spark
+        self.work_dir = work_dir
         self.customers = load_table(spark, source, "shop_customers")
         self.products = load_table(spark, source, "shop_products")
         self.orders = load_table(spark, source, "shop_orders")
@@ -62,8 +64,8 @@ class _Inputs:
         bi = (bi.join(own_orders, ["batch_id", "order_id"], "left")
               .withColumn("_own", F.coalesce("_own", F.lit(False))))
         bi = flag_membership(bi, "order_id", self.orders.select("order_id"), "_order_stored")
-        bo, bi = bo.checkpoint(), bi.checkpoint()
-        self.static = self._static_violations(bo, bi).checkpoint()
+        bo, bi = self._stage(bo, "batch_orders"), self._stage(bi, "batch_items")
+        self.static = self._stage(self._static_violations(bo, bi), "static_violations")
         # The keys a batch shares with other batches, in one table:
         #   order -- an order id the batch adds that the stored tables do not hold,
         #   item  -- likewise for item ids,
@@ -76,17 +78,31 @@ class _Inputs:
                 .unionByName(bi.where(~F.col("_own") & ~F.col("_order_stored"))
                              .select(F.lit("needs").alias("kind"), "batch_id", F.col("item_id").alias("key"),
                                      F.col("order_id").alias("ref")))
-                .distinct().checkpoint())
+                .distinct())
+        keys = self._stage(keys, "shared_keys")
         self.new_orders = keys.where(F.col("kind") == "order").select("batch_id", F.col("key").alias("order_id"))
         self.new_items = keys.where(F.col("kind") == "item").select("batch_id", F.col("key").alias("item_id"))
         self.needs_order = keys.where(F.col("kind") == "needs").select("batch_id", F.col("key").alias("item_id"),
                                                                        F.col("ref").alias("order_id"))
         stock = self.products.groupBy("product_id").agg(F.coalesce(F.min("stock_qty"), F.lit(0)).alias("stock"))
-        self.demand = (bi.groupBy("batch_id", "product_id").agg(F.sum("quantity").alias("demand"))
-                       .join(stock, "product_id", "left")
-                       .withColumn("stock", F.coalesce("stock", F.lit(0))).checkpoint())
+        self.demand = self._stage(bi.groupBy("batch_id", "product_id").agg(F.sum("quantity").alias("demand"))
+                                  .join(stock, "product_id", "left")
+                                  .withColumn("stock", F.coalesce("stock", F.lit(0))), "demand")
         self.batches = bo.select("batch_id").unionByName(bi.select("batch_id")).distinct()
 
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a work table into the run folder and read it back.
+
+        This cuts the lineage like a checkpoint, and the planner sees the table's real size, so
+        small tables (the decisions, for example) are broadcast instead of shuffled.
+        """
+        path = f"{self.work_dir}/{name}"
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            df.write.mode("errorifexists").parquet(path)
+            return self.spark.read.parquet(path)
+
     def _static_violations(self, bo: DataFrame, bi: DataFrame) -> DataFrame:
         bo = flag_membership(bo, "customer_id", self.customers.select("customer_id"), "_known_customer")
         bi = flag_membership(bi, "product_id", self.products.select("product_id"), "_known_product")
@@ -154,13 +170,12 @@ def replay_order_batches_job(spark: SparkSession, source: str, output_dir: str,
     the same ``output_dir`` resumes from that log.  The final tables are written once every batch is
     decided; if ``max_rounds`` ends the run earlier, nothing is published and ``None`` is returned.
     """
-    checkpoint_root(spark)
-    inp = _Inputs(spark, source)
+    inp = _Inputs(spark, source, f"{output_dir}/work")
     log_path = f"{output_dir}/decision_log"
     statically_bad = inp.static.select("batch_id").distinct().withColumn("_bad", F.lit(True))
-    initial = (inp.batches.join(statically_bad, "batch_id", "left")
-               .select("batch_id", F.when(F.col("_bad"), F.lit(REFUSED)).otherwise(F.lit(OPEN)).alias("decision"))
-               .checkpoint())
+    initial = inp._stage(inp.batches.join(statically_bad, "batch_id", "left")
+                         .select("batch_id", F.when(F.col("_bad"), F.lit(REFUSED)).otherwise(F.lit(OPEN))
+                                 .alias("decision")), "initial_decisions")
     if _load_decisions(spark, log_path) is None:
         (initial.where(F.col("decision") == REFUSED).withColumn("round", F.lit(0))
          .write.mode("append").parquet(log_path))
