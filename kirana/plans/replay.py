@@ -23,6 +23,8 @@ pre-aggregated row per (product, batch), so its size is bounded by the number of
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,11 +99,8 @@ class _Inputs:
         small tables (the decisions, for example) are broadcast instead of shuffled.
         """
         path = f"{self.work_dir}/{name}"
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            df.write.mode("errorifexists").parquet(path)
-            return self.spark.read.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     def _static_violations(self, bo: DataFrame, bi: DataFrame) -> DataFrame:
         bo = flag_membership(bo, "customer_id", self.customers.select("customer_id"), "_known_customer")
@@ -170,7 +169,9 @@ def replay_order_batches_job(spark: SparkSession, source: str, output_dir: str,
     the same ``output_dir`` resumes from that log.  The final tables are written once every batch is
     decided; if ``max_rounds`` ends the run earlier, nothing is published and ``None`` is returned.
     """
-    inp = _Inputs(spark, source, f"{output_dir}/work")
+    # Work tables are rebuilt by every run in a folder of its own; a resumed run relies only on the
+    # decision log, never on work tables a stopped run may have left half written.
+    inp = _Inputs(spark, source, f"{output_dir}/work/{uuid.uuid4().hex}")
     log_path = f"{output_dir}/decision_log"
     statically_bad = inp.static.select("batch_id").distinct().withColumn("_bad", F.lit(True))
     initial = inp._stage(inp.batches.join(statically_bad, "batch_id", "left")
