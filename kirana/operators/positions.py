@@ -20,6 +20,9 @@ from kirana.session import checkpoint_root
 # Up to this many distinct values, a value-count table is small enough to finish on the driver.
 LOCAL_DISTINCT_LIMIT = 100_000
 
+# Rows one bucket of an ordered operator should hold at most, so one task can sort it.
+ROWS_PER_BUCKET = 5_000_000
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -35,18 +38,20 @@ def _bucketed(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
             .transform(with_double).drop("_order_d"))
 
 
-def _offsets(totals: list[tuple[float, int]]) -> dict[float, int]:
-    """Running start offsets of buckets, from (bucket, total) pairs."""
+def _offsets(spark, totals: list[tuple[float, int]]) -> DataFrame:
+    """Start offset of every bucket, from (bucket, total) pairs: one row per bucket, broadcast."""
     ordered = sorted(totals)
     starts = [0, *accumulate(t for _, t in ordered)][:-1]
-    return {b: s for (b, _), s in zip(ordered, starts)}
+    return F.broadcast(spark.createDataFrame([(float(b), int(st)) for (b, _), st in zip(ordered, starts)],
+                                             "_bucket double, _offset bigint"))
 
 
-def _offset_column(offsets: dict[float, int]) -> F.Column:
-    if not offsets:
-        return F.lit(0).cast("bigint")
-    mapping = F.create_map(*[x for b, s in offsets.items() for x in (F.lit(b), F.lit(s).cast("bigint"))])
-    return F.element_at(mapping, F.col("_bucket"))
+def _bucket_count(df: DataFrame, rows: int, buckets: int | None) -> int:
+    """At least the shuffle partition count, and enough buckets for about ``ROWS_PER_BUCKET`` rows
+    each, so that no bucket outgrows one task as the data grows."""
+    if buckets:
+        return buckets
+    return max(_partitions(df), -(-rows // ROWS_PER_BUCKET))
 
 
 def global_index(df: DataFrame, order_col: str, index_col: str = "row_index",
@@ -55,17 +60,19 @@ def global_index(df: DataFrame, order_col: str, index_col: str = "row_index",
 
     Rows are numbered inside quantile buckets in parallel; each bucket's start offset comes from the
     per-bucket row counts, a table with one row per bucket.  The input is checkpointed first, since
-    it is read three times (bucket bounds, bucket counts, numbering); pass it narrowed to the
-    columns needed.
+    it is read several times (row count, bucket bounds, bucket counts, numbering); pass it narrowed
+    to the columns needed.
     """
     checkpoint_root(df.sparkSession)
-    n = buckets or _partitions(df)
-    bucketed = _bucketed(df.checkpoint(), order_col, n)
+    df = df.checkpoint()
+    bucketed = _bucketed(df, order_col, _bucket_count(df, df.count(), buckets))
     totals = [(r["_bucket"], r["n"]) for r in bucketed.groupBy("_bucket").agg(F.count("*").alias("n")).collect()]
-    offsets = _offsets(totals)
+    if not totals:
+        return df.withColumn(index_col, F.lit(None).cast("bigint"))
     w = Window.partitionBy("_bucket").orderBy(order_col)
-    return (bucketed.withColumn(index_col, (F.row_number().over(w) - 1 + _offset_column(offsets)).cast("bigint"))
-            .drop("_bucket"))
+    return (bucketed.join(_offsets(df.sparkSession, totals), "_bucket")
+            .withColumn(index_col, (F.row_number().over(w) - 1 + F.col("_offset")).cast("bigint"))
+            .drop("_bucket", "_offset"))
 
 
 def _local_rank_values(rows: list[tuple[float, int]], ranks: list[int]) -> list[float]:
@@ -76,12 +83,12 @@ def _local_rank_values(rows: list[tuple[float, int]], ranks: list[int]) -> list[
 
 def _parallel_rank_values(counts: DataFrame, value_col: str, ranks: list[int]) -> list[float]:
     """Values at 0-based ``ranks`` of the multiset given by (value, n) rows, searched bucket by bucket."""
-    bucketed = _bucketed(counts, value_col, _partitions(counts))
+    bucketed = _bucketed(counts, value_col, _bucket_count(counts, counts.count(), None))
     totals = [(r["_bucket"], r["w"]) for r in bucketed.groupBy("_bucket").agg(F.sum("n").alias("w")).collect()]
-    offsets = _offsets(totals)
     w = (Window.partitionBy("_bucket").orderBy(value_col)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = bucketed.withColumn("_end", F.sum("n").over(w) + _offset_column(offsets))
+    placed = (bucketed.join(_offsets(counts.sparkSession, totals), "_bucket")
+              .withColumn("_end", F.sum("n").over(w) + F.col("_offset")))
     placed = placed.withColumn("_start", F.col("_end") - F.col("n"))
     hit = F.lit(False)
     for k in ranks:
@@ -130,7 +137,7 @@ def consecutive_pair_counts(df: DataFrame, group_col: str, order_cols: list[str]
     uses see the same one.
     """
     checkpoint_root(df.sparkSession)
-    n = blocks or _partitions(df)
+    n = blocks or _bucket_count(df, df.count(), None)
     keys = ["grp", *order_cols]
     keyed = df.select(F.col(group_col).alias("grp"), *order_cols, F.col(value_col).cast("string").alias("val"))
     ranged = (keyed.repartitionByRange(n, *keys)

@@ -15,12 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Rows one writing task should hold at most; more rows get more range partitions.
+ROWS_PER_TASK = 5_000_000
+
 
 def write_layout(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str],
                  mode: str = "errorifexists", num_partitions: int | None = None) -> None:
-    """Write ``df`` partitioned by ``partition_by`` and sorted by ``cluster_by`` in each file."""
+    """Write ``df`` partitioned by ``partition_by`` and sorted by ``cluster_by`` in each file.
+
+    The number of range partitions grows with the row count (one extra counting pass) unless
+    ``num_partitions`` is given.
+    """
     keys = [F.col(c) for c in [*partition_by, *cluster_by]]
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                              -(-df.count() // ROWS_PER_TASK))
     laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     laid.write.mode(mode).partitionBy(*partition_by).parquet(path)
 

@@ -286,3 +286,15 @@ def test_stamp_date(spark):
     df = stamp_date(spark.createDataFrame([(1,)], "order_id long"), "order_date", dt.date(2024, 8, 1))
     assert df.first()["order_date"] == dt.date(2024, 8, 1)
     assert stamp_date(df, "order_date").first()["order_date"] is not None
+
+
+def test_bucket_count_grows_with_rows(spark, monkeypatch):
+    monkeypatch.setattr(positions, "ROWS_PER_BUCKET", 97)
+    df = spark.range(0, 5000, 3).select(F.col("id").alias("line_no"))
+    assert positions._bucket_count(df, 1667, None) == 18
+    got = [r.line_no for r in positions.global_index(df, "line_no").orderBy("row_index").collect()]
+    assert got == list(range(0, 5000, 3))
+    rows = [(0, i, i, "AB"[i % 2]) for i in range(500)]
+    pairs = positions.consecutive_pair_counts(spark.createDataFrame(rows, "g long, t long, l long, s string"),
+                                              "g", ["t", "l"], "s")
+    assert {(r.from_value, r.to_value): r.transitions for r in pairs.collect()} == {("A", "B"): 250, ("B", "A"): 249}
