@@ -17,7 +17,7 @@ from kirana.operators.positions import exact_median
 from kirana.operators.sketches import approx_median
 from kirana.schemas import CATALOGUE
 from kirana.session import new_run_dir
-from kirana.sources.csv import blank_tokens_to_null, infer_types, read_csv, write_csv
+from kirana.sources.csv import PANDAS_MISSING_TOKENS, blank_tokens_to_null, infer_types, read_csv, write_csv
 from kirana.sources.tables import load_table
 
 def _catalogue(spark: SparkSession, source: str) -> DataFrame:
@@ -303,7 +303,7 @@ def csv_read_inferred(spark: SparkSession, source: str, out_dir: str | None = No
     """Write the catalogue as CSV, then read it with no schema: tokens become NULL, types are inferred."""
     path = f"{out_dir or new_run_dir(spark, 'catalogue_csv_inferred')}/catalogue_csv"
     write_csv(_catalogue(spark, source), path, mode="errorifexists")
-    return infer_types(blank_tokens_to_null(read_csv(spark, path)))
+    return infer_types(blank_tokens_to_null(read_csv(spark, path), PANDAS_MISSING_TOKENS))
 
 
 def _token_null(col: str) -> str:

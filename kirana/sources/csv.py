@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 # Text that a notebook-style CSV reader treats as a missing value: empty text and these tokens.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
 
+# The full default missing-value spellings of the pandas CSV reader, for reads that infer types.
+PANDAS_MISSING_TOKENS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+                         "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
 # A marker that never occurs in data, used as the read-side NULL token so that an unquoted empty
 # field (NULL) and a quoted empty field (empty text) stay distinct.
 _NULL_MARKER = "\u0000"
