@@ -66,11 +66,24 @@ def orders_with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every customer row with each of its orders, or once with NULL order columns if it has none.
+
+    Written as an inner join plus the customers without orders (an anti join against the distinct
+    ordering customer ids) rather than a left outer join: adaptive execution can split a skewed
+    partition on either side of an inner join, but only on the preserved side of an outer join, and
+    the skewed side here is the orders of a very active customer.
+    """
     c = customers.select("customer_id", "first_name", "last_name")
     o = orders.where(F.col("customer_id").isNotNull()).select("customer_id", "order_id", "order_date",
                                                                "total_amount")
-    return c.join(o, "customer_id", "left").select("customer_id", "first_name", "last_name", "order_id",
-                                                   "order_date", "total_amount")
+    cols = ["customer_id", "first_name", "last_name", "order_id", "order_date", "total_amount"]
+    matched = c.join(o, "customer_id", "inner").select(*cols)
+    ordering = o.select("customer_id").distinct()
+    unmatched = (c.join(ordering, "customer_id", "left_anti")
+                 .select("customer_id", "first_name", "last_name",
+                         *[F.lit(None).cast(orders.schema[n].dataType).alias(n)
+                           for n in ("order_id", "order_date", "total_amount")]))
+    return matched.unionByName(unmatched)
 
 
 def order_line_details(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
