@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kirana.functions.dates import utc_day
 from kirana.operators.positions import consecutive_pair_counts
 
 
@@ -189,3 +190,14 @@ def line_price_deviation(items: DataFrame, products: DataFrame) -> DataFrame:
                         F.count_if(F.col("unit_price") < F.col("list_price")).alias("lines_below_list"),
                         F.count_if(F.col("unit_price") > F.col("list_price")).alias("lines_above_list")))
     return per_product
+
+
+def stock_moves_by_reason(moves: DataFrame) -> DataFrame:
+    """Distinct moves, units in and units out per movement reason and UTC calendar month moved."""
+    d = F.col("delta")
+    month = F.trunc(utc_day("moved_at"), "month")
+    return (moves.dropDuplicates(["move_id"])
+            .groupBy("reason", month.alias("month"))
+            .agg(F.count("*").alias("moves"),
+                 F.sum(F.when(d > 0, d).otherwise(0)).cast("bigint").alias("units_in"),
+                 F.sum(F.when(d < 0, -d).otherwise(0)).cast("bigint").alias("units_out")))

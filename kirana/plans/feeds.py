@@ -53,3 +53,16 @@ def approx_distinct_buyers(spark: SparkSession, source: str, rsd: float = 0.02)
               .where(F.col("customer_id").isNotNull()).distinct())
     joined = items.join(buyers, "order_id", "inner")
     return approx_distinct_per_key(joined, "product_id", "customer_id", rsd, alias="buyers")
+
+
+def stock_moves_by_reason(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct stock moves and units in and out per reason and month."""
+    return reports.stock_moves_by_reason(load_table(spark, source, "stock_moves"))
+
+
+STOCK_MOVES_BY_REASON_SQL = """
+SELECT reason, CAST(date_trunc('month', moved_at AT TIME ZONE 'UTC') AS DATE) AS month, COUNT(*) AS moves,
+       CAST(SUM(CASE WHEN delta > 0 THEN delta ELSE 0 END) AS BIGINT) AS units_in,
+       CAST(SUM(CASE WHEN delta < 0 THEN -delta ELSE 0 END) AS BIGINT) AS units_out
+FROM (SELECT DISTINCT * FROM stock_moves) GROUP BY 1, 2
+"""
