@@ -6,6 +6,7 @@ with declared schemas, and writes every product into the output folder, never ov
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -111,7 +112,8 @@ def clean_catalogue(spark: SparkSession, source: str, out_dir: str | None = None
 
 # --- loading the order database -----------------------------------------------------------------
 
-LOAD_ORDER = ("shop_customers", "shop_products", "shop_orders", "order_items")
+# Tables in dependency order; tables in one group do not reference each other and load together.
+LOAD_ORDER = (("shop_customers", "shop_products"), ("shop_orders",), ("order_items",))
 
 QUARANTINE = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_id", T.LongType()),
                            T.StructField("failed_rules", T.ArrayType(T.StringType()))])
@@ -166,7 +168,8 @@ def load_order_tables_job(spark: SparkSession, source: str, output_dir: str) ->
     is judged against what was actually written.
     """
     accepted: dict[str, DataFrame] = {}
-    for name in LOAD_ORDER:
+
+    def load_one(name: str) -> None:
         spec = ORDER_TABLES[name]
         rows = load_table(spark, source, name).distinct()
         # Judged once and kept (spilling to disk as needed) for its two writes; a lost block is
@@ -178,7 +181,14 @@ def load_order_tables_job(spark: SparkSession, source: str, output_dir: str) ->
                             F.col("_failed").alias("failed_rules")),
                     f"{output_dir}/quarantine/table={name}")
         judged.unpersist()
-        accepted[name] = read_written(spark, f"{output_dir}/tables/{name}", spec.schema)
+
+    for group in LOAD_ORDER:
+        # Independent tables are judged concurrently: Spark runs jobs submitted from several
+        # threads side by side on the cluster.
+        with ThreadPoolExecutor(max_workers=len(group)) as pool:
+            list(pool.map(load_one, group))
+        for name in group:
+            accepted[name] = read_written(spark, f"{output_dir}/tables/{name}", ORDER_TABLES[name].schema)
     return read_written(spark, f"{output_dir}/quarantine", QUARANTINE).select(*QUARANTINE.names)
 
 
