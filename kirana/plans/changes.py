@@ -129,7 +129,7 @@ def write_customers_layout(spark: SparkSession, source: str, out_dir: str | None
 
 
 # The raw sheet is exposed to SQL under a name with spaces, as the spreadsheet import named it.
-SALES_SHEET_VIEW = "sample - superstore"
+SALES_SHEET_VIEW = "raw sales sheet"
 
 
 def import_sales_sheet_job(spark: SparkSession, source: str,
