@@ -34,7 +34,8 @@ def apply_defaults(spark: SparkSession, source: str) -> DataFrame:
 
 
 APPLY_DEFAULTS_SQL = """
-SELECT order_id, customer_id, order_ts, COALESCE(status, 'Pending') AS status, total_amount, batch_id, received_at
+SELECT order_id, customer_id, order_ts AT TIME ZONE 'UTC' AS order_ts, COALESCE(status, 'Pending') AS status,
+       total_amount, batch_id, received_at AT TIME ZONE 'UTC' AS received_at
 FROM incoming_orders
 """
 
@@ -128,7 +129,7 @@ def write_customers_layout(spark: SparkSession, source: str, out_dir: str | None
     return read_layout(spark, path, CUSTOMERS.schema)
 
 
-# The raw sheet is exposed to SQL under a name with spaces, as the spreadsheet import named it.
+# The raw sheet is exposed to SQL under a name with spaces, which SQL must quote with backticks.
 SALES_SHEET_VIEW = "raw sales sheet"
 
 
