@@ -45,7 +45,7 @@ OUTCOMES = T.StructType([
 ])
 
 _DECISIONS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("decision", T.StringType()),
-                           T.StructField("round", T.IntegerType())])
+                           T.StructField("round", T.IntegerType()), T.StructField("attempt", T.StringType())])
 
 
 class _Inputs:
@@ -82,6 +82,7 @@ class _Inputs:
                                      F.col("order_id").alias("ref")))
                 .distinct())
         keys = self._stage(keys, "shared_keys")
+        self.shared = keys
         self.new_orders = keys.where(F.col("kind") == "order").select("batch_id", F.col("key").alias("order_id"))
         self.new_items = keys.where(F.col("kind") == "item").select("batch_id", F.col("key").alias("item_id"))
         self.needs_order = keys.where(F.col("kind") == "needs").select("batch_id", F.col("key").alias("item_id"),
@@ -135,23 +136,38 @@ def _stock_use(inp: _Inputs, decisions: DataFrame) -> DataFrame:
 
 
 def _checks(inp: _Inputs, decisions: DataFrame) -> DataFrame:
-    """(batch_id, sure_ok, sure_bad) for every state-dependent check of every batch."""
-    of = _first_batches(inp.new_orders, "order_id", decisions)
-    reused_orders = (inp.new_orders.join(of, "order_id")
-                     .select("batch_id", (F.col("poss_first") >= F.col("batch_id")).alias("ok"),
-                             (F.col("acc_first") < F.col("batch_id")).alias("bad")))
-    itf = _first_batches(inp.new_items, "item_id", decisions)
-    reused_items = (inp.new_items.join(itf, "item_id")
-                    .select("batch_id", (F.col("poss_first") >= F.col("batch_id")).alias("ok"),
-                            (F.col("acc_first") < F.col("batch_id")).alias("bad")))
-    suppliers = of.withColumnRenamed("acc_first", "s_acc").withColumnRenamed("poss_first", "s_poss")
-    supplied = (inp.needs_order.join(suppliers, "order_id", "left")
-                .select("batch_id", F.coalesce(F.col("s_acc") < F.col("batch_id"), F.lit(False)).alias("ok"),
-                        F.coalesce(F.col("s_poss") >= F.col("batch_id"), F.lit(True)).alias("bad")))
+    """(batch_id, sure_ok, sure_bad) for every state-dependent check of every batch.
+
+    Order and item ids share one aggregation: per (kind, key), the earliest accepted batch and the
+    earliest batch not refused that hold it.
+    """
+    held = inp.shared.where(F.col("kind") != "needs")
+    firsts = (held.join(decisions, "batch_id")
+              .groupBy("kind", "key")
+              .agg(F.min(F.when(F.col("decision") == ACCEPTED, F.col("batch_id"))).alias("acc_first"),
+                   F.min(F.when(F.col("decision") != REFUSED, F.col("batch_id"))).alias("poss_first")))
+    reused = (held.join(firsts, ["kind", "key"])
+              .select("batch_id", (F.col("poss_first") >= F.col("batch_id")).alias("ok"),
+                      (F.col("acc_first") < F.col("batch_id")).alias("bad")))
+    suppliers = firsts.where(F.col("kind") == "order").select(F.col("key").alias("ref"), "acc_first", "poss_first")
+    supplied = (inp.shared.where(F.col("kind") == "needs").join(suppliers, "ref", "left")
+                .select("batch_id", F.coalesce(F.col("acc_first") < F.col("batch_id"), F.lit(False)).alias("ok"),
+                        F.coalesce(F.col("poss_first") >= F.col("batch_id"), F.lit(True)).alias("bad")))
     use = _stock_use(inp, decisions)
     stock = use.select("batch_id", (F.col("stock") - F.col("taken_high") - F.col("demand") >= 0).alias("ok"),
                        (F.col("stock") - F.col("taken_low") - F.col("demand") < 0).alias("bad"))
-    return reused_orders.unionByName(reused_items).unionByName(supplied).unionByName(stock)
+    return reused.unionByName(supplied).unionByName(stock)
+
+
+def _log_round(decided: DataFrame, log_path: str, round_no: int) -> int:
+    """Append one round's decisions to the log in a folder of their own; returns how many there were.
+
+    Each write goes to a new attempt folder, so a round re-run after a stop never collides with a
+    half-written one, and the count comes from the written files' footers.
+    """
+    path = f"{log_path}/round={round_no}/attempt={uuid.uuid4().hex}"
+    decided.select("batch_id", "decision").write.mode("errorifexists").parquet(path)
+    return decided.sparkSession.read.parquet(path).count()
 
 
 def _load_decisions(spark: SparkSession, log_path: str) -> DataFrame | None:
@@ -177,9 +193,12 @@ def replay_order_batches_job(spark: SparkSession, source: str, output_dir: str,
     initial = inp._stage(inp.batches.join(statically_bad, "batch_id", "left")
                          .select("batch_id", F.when(F.col("_bad"), F.lit(REFUSED)).otherwise(F.lit(OPEN))
                                  .alias("decision")), "initial_decisions")
-    if _load_decisions(spark, log_path) is None:
-        (initial.where(F.col("decision") == REFUSED).withColumn("round", F.lit(0))
-         .write.mode("append").parquet(log_path))
+    logged = _load_decisions(spark, log_path)
+    if logged is None:
+        _log_round(initial.where(F.col("decision") == REFUSED), log_path, 0)
+        last_round = 0
+    else:
+        last_round = logged.agg(F.max("round")).first()[0] or 0
 
     def current() -> DataFrame:
         # Rebuilt from the log each round, so the plan never grows with the number of rounds.
@@ -188,8 +207,9 @@ def replay_order_batches_job(spark: SparkSession, source: str, output_dir: str,
                 .select("batch_id", F.coalesce("_logged", "decision").alias("decision")))
 
     decisions = current()
-    round_no = 0
-    while decisions.where(F.col("decision") == OPEN).limit(1).count() > 0 and round_no < max_rounds:
+    open_left = decisions.where(F.col("decision") == OPEN).count()
+    round_no = last_round
+    while open_left > 0 and round_no - last_round < max_rounds:
         round_no += 1
         checks = _checks(inp, decisions)
         verdict = (checks.groupBy("batch_id")
@@ -200,9 +220,12 @@ def replay_order_batches_job(spark: SparkSession, source: str, output_dir: str,
                            .when(F.coalesce("all_ok", F.lit(True)), F.lit(ACCEPTED))
                            .otherwise(F.lit(OPEN)).alias("decision"))
                    .where(F.col("decision") != OPEN))
-        decided.withColumn("round", F.lit(round_no)).write.mode("append").parquet(log_path)
+        newly = _log_round(decided, log_path, round_no)
+        if newly == 0:
+            raise RuntimeError(f"replay round {round_no} decided no batch")
+        open_left -= newly
         decisions = current()
-    if decisions.where(F.col("decision") == OPEN).limit(1).count() > 0:
+    if open_left > 0:
         return None
     return _publish(spark, inp, decisions, output_dir)
 
