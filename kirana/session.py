@@ -27,6 +27,8 @@ def build_session(app_name: str = "kirana", master: str | None = None,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Size coalesced shuffle partitions by bytes, not by core count: fewer, fuller tasks.
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass":
