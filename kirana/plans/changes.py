@@ -7,15 +7,12 @@ version); without an explicit output folder, that is a fresh run folder under th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kirana.operators import changes as chg
-from kirana.operators import reports
 from kirana.operators.integrity import apply_defaults as _apply_defaults
-from kirana.schemas import CUSTOMERS, ORDERS, PRODUCTS, SALES_SHEET
+from kirana.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from kirana.session import new_run_dir
 from kirana.sources.layout import read_layout, write_layout
-from kirana.sources.sheet import describe_view, import_sheet
 from kirana.sources.tables import load_table, read_version, read_written, table_path, write_table
 
 # Defaults declared by the order tables, by column.
@@ -129,43 +126,6 @@ def write_customers_layout(spark: SparkSession, source: str, out_dir: str | None
     return read_layout(spark, path, CUSTOMERS.schema)
 
 
-# The raw sheet is exposed to SQL under a name with spaces, which SQL must quote with backticks.
-SALES_SHEET_VIEW = "raw sales sheet"
-
-
-def import_sales_sheet_job(spark: SparkSession, source: str,
-                           view_name: str = SALES_SHEET_VIEW) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """Import the sheet as a view under a spaced name; returns the view and its (column, type) list."""
-    import_sheet(load_table(spark, source, "sales_sheet", SALES_SHEET), view_name)
-    described = [(r["col_name"], r["data_type"]) for r in describe_view(spark, view_name).collect()]
-    return spark.table(f"`{view_name}`"), described
-
-
-def import_sales_sheet(spark: SparkSession, source: str, view_name: str = SALES_SHEET_VIEW) -> DataFrame:
-    """The sales sheet with its order date typed, registered as a view under a spaced name."""
-    return import_sales_sheet_job(spark, source, view_name)[0]
-
-
-def sheet_customer_names(spark: SparkSession, source: str) -> DataFrame:
-    """The customer name column of the raw sheet, selected by its name in the input."""
-    return load_table(spark, source, "sales_sheet").select(F.col("`customer_name`"))
-
-
-SHEET_CUSTOMER_NAMES_SQL = "SELECT customer_name FROM sales_sheet"
-
-
-def sheet_sales_by_state(spark: SparkSession, source: str) -> DataFrame:
-    """Rows, quantity, sales and profit of the raw sheet per state and category."""
-    return reports.sheet_sales_by_state(load_table(spark, source, "sales_sheet"))
-
-
-SHEET_SALES_BY_STATE_SQL = """
-SELECT state, category, COUNT(*) AS row_count, CAST(SUM(quantity) AS BIGINT) AS quantity,
-       SUM(sales) AS sales, SUM(profit) AS profit
-FROM sales_sheet GROUP BY state, category
-"""
-
-
 WRITE_ORDERS_LAYOUT_SQL = "SELECT * FROM shop_orders"
 
 WRITE_CUSTOMERS_LAYOUT_SQL = "SELECT * FROM shop_customers"
@@ -184,24 +144,3 @@ SELECT order_id, customer_id, order_date, status, total_amount FROM shop_orders
 UNION ALL
 SELECT order_id, customer_id, CAST(order_ts AT TIME ZONE 'UTC' AS DATE), status, total_amount FROM valid
 """
-
-IMPORT_SALES_SHEET_SQL = """
-SELECT * REPLACE (CAST(CASE
-    WHEN regexp_matches(order_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN try_strptime(order_date, '%m/%d/%Y')
-    WHEN regexp_matches(order_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(order_date, '%Y-%m-%d')
-    WHEN regexp_matches(order_date, '^[0-9]{2}-[0-9]{2}-[0-9]{4}$') THEN try_strptime(order_date, '%d-%m-%Y')
-  END AS DATE) AS order_date)
-FROM sales_sheet
-"""
-
-
-def sheet_monthly_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly rows, quantity, sales and profit of the raw sales sheet, by its typed order date."""
-    return reports.sheet_monthly_sales(import_sheet(load_table(spark, source, "sales_sheet", SALES_SHEET)))
-
-
-SHEET_MONTHLY_SALES_SQL = f"""
-SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, COUNT(*) AS row_count,
-       CAST(SUM(quantity) AS BIGINT) AS quantity, SUM(sales) AS sales, SUM(profit) AS profit
-FROM ({IMPORT_SALES_SHEET_SQL}) GROUP BY 1
-"""

@@ -20,7 +20,7 @@ def norm(v):
         return (1, str(v))
     if isinstance(v, (int, Decimal)) or (isinstance(v, float) and not math.isnan(v) and not math.isinf(v)):
         d = Decimal(str(v)) if isinstance(v, float) else Decimal(v)
-        return (2, format(round(d, 6).normalize(), "f") if d == d.to_integral_value() or True else "")
+        return (2, format(round(d, 6).normalize(), "f"))
     if isinstance(v, float):
         return (3, str(v))
     if isinstance(v, dt.datetime):
