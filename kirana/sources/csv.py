@@ -19,9 +19,9 @@ MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA
 PANDAS_MISSING_TOKENS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
                          "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
-# A marker that never occurs in data, used as the read-side NULL token so that an unquoted empty
-# field (NULL) and a quoted empty field (empty text) stay distinct.
-_NULL_MARKER = "\u0000"
+# A read-side NULL token that no real field equals, so that an unquoted empty field (NULL) and a
+# quoted empty field (empty text) stay distinct; only a field equal to the whole token would clash.
+_NULL_MARKER = "\u0000\u0001kirana-null\u0001\u0000"
 
 _WRITE_OPTIONS = {
     "header": "true",
