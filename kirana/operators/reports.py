@@ -201,3 +201,20 @@ def stock_moves_by_reason(moves: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("moves"),
                  F.sum(F.when(d > 0, d).otherwise(0)).cast("bigint").alias("units_in"),
                  F.sum(F.when(d < 0, -d).otherwise(0)).cast("bigint").alias("units_out")))
+
+
+def delivery_lead_time(orders: DataFrame, log: DataFrame) -> DataFrame:
+    """Per calendar month of placement: orders delivered, and mean and longest days from the order
+    date to the UTC day of the order's first 'Delivered' log entry (status compared exactly).
+
+    Both sides are one row per order before the join: orders deduplicated by id, the log reduced to
+    each order's first delivery.
+    """
+    delivered = (log.where(F.col("status") == "Delivered")
+                 .groupBy("order_id").agg(F.min("changed_at").alias("_delivered_at")))
+    o = distinct_orders(orders).where(F.col("order_date").isNotNull()).select("order_id", "order_date")
+    days = F.datediff(utc_day("_delivered_at"), F.col("order_date"))
+    return (o.join(delivered, "order_id", "inner")
+            .groupBy(F.trunc("order_date", "month").alias("month"))
+            .agg(F.count("*").alias("delivered_orders"),
+                 F.avg(days).alias("mean_days"), F.max(days).alias("max_days")))

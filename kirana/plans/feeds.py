@@ -66,3 +66,20 @@ SELECT reason, CAST(date_trunc('month', moved_at AT TIME ZONE 'UTC') AS DATE) AS
        CAST(SUM(CASE WHEN delta < 0 THEN -delta ELSE 0 END) AS BIGINT) AS units_out
 FROM (SELECT DISTINCT * FROM stock_moves) GROUP BY 1, 2
 """
+
+
+def delivery_lead_time(spark: SparkSession, source: str) -> DataFrame:
+    """Orders delivered per month of placement, with mean and longest days until first delivery."""
+    return reports.delivery_lead_time(load_table(spark, source, "shop_orders"),
+                                      load_table(spark, source, "order_status_log"))
+
+
+DELIVERY_LEAD_TIME_SQL = """
+WITH d AS (SELECT order_id, MIN(changed_at) AS delivered_at FROM order_status_log WHERE status = 'Delivered'
+           GROUP BY order_id),
+     o AS (SELECT DISTINCT order_id, order_date FROM shop_orders WHERE order_date IS NOT NULL)
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, COUNT(*) AS delivered_orders,
+       AVG(date_diff('day', o.order_date, CAST(d.delivered_at AT TIME ZONE 'UTC' AS DATE))) AS mean_days,
+       MAX(date_diff('day', o.order_date, CAST(d.delivered_at AT TIME ZONE 'UTC' AS DATE))) AS max_days
+FROM o JOIN d ON o.order_id = d.order_id GROUP BY 1
+"""
