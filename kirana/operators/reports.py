@@ -218,3 +218,20 @@ def delivery_lead_time(orders: DataFrame, log: DataFrame) -> DataFrame:
             .groupBy(F.trunc("order_date", "month").alias("month"))
             .agg(F.count("*").alias("delivered_orders"),
                  F.avg(days).alias("mean_days"), F.max(days).alias("max_days")))
+
+
+def customer_repeat_rate(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per calendar year of joining: customers with at least one order, those with more than one
+    distinct order, and the repeat share.
+
+    Orders are reduced to one count per customer before meeting the (customer, join year) pairs;
+    a customer whose rows disagree on the join date counts in each of its years.
+    """
+    per_customer = (distinct_orders(orders.select("order_id", "customer_id"))
+                    .where(F.col("customer_id").isNotNull())
+                    .groupBy("customer_id").agg(F.count("*").alias("_orders")))
+    cohorts = customers.select("customer_id", F.year("join_date").alias("join_year")).distinct()
+    return (cohorts.join(per_customer, "customer_id", "inner")
+            .groupBy("join_year")
+            .agg(F.count("*").alias("buyers"), F.count_if(F.col("_orders") > 1).alias("repeat_buyers"))
+            .withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers")))

@@ -361,3 +361,18 @@ SELECT l.product_id, lp.list_price, COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE l.unit_price > lp.list_price) AS lines_above_list
 FROM l JOIN lp ON l.product_id = lp.product_id GROUP BY l.product_id, lp.list_price
 """
+
+
+def customer_repeat_rate(spark: SparkSession, source: str) -> DataFrame:
+    """Per join-year cohort: buying customers, repeat buyers and the repeat share."""
+    return reports.customer_repeat_rate(_t(spark, source, "shop_customers"), _t(spark, source, "shop_orders"))
+
+
+CUSTOMER_REPEAT_RATE_SQL = """
+WITH o AS (SELECT customer_id, COUNT(DISTINCT order_id) AS n FROM shop_orders WHERE customer_id IS NOT NULL
+           GROUP BY customer_id),
+     c AS (SELECT DISTINCT customer_id, CAST(year(join_date) AS INTEGER) AS join_year FROM shop_customers)
+SELECT c.join_year, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE o.n > 1) AS repeat_buyers,
+       COUNT(*) FILTER (WHERE o.n > 1) / COUNT(*) AS repeat_share
+FROM c JOIN o ON c.customer_id = o.customer_id GROUP BY c.join_year
+"""
