@@ -32,6 +32,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job, and print or write its result."""
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="python -m kirana", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(known))

@@ -23,19 +23,23 @@ def _date(d: str | _dt.date) -> _dt.date:
 # --- projections and filters -------------------------------------------------------------------
 
 def customer_contacts(customers: DataFrame) -> DataFrame:
+    """First name, last name and city of every customer row, as stored."""
     return customers.select("first_name", "last_name", "city")
 
 
 def orders_by_status(orders: DataFrame, status: str = "Delivered") -> DataFrame:
+    """Orders whose status equals ``status`` exactly (a filter pushed into the scan)."""
     return orders.where(F.col("status") == status)
 
 
 def products_above_price(products: DataFrame, category: str = "Electronics", price: float = 2000) -> DataFrame:
+    """Products of one category priced strictly above ``price``; NULLs never match."""
     return products.where((F.col("category") == category) & (F.col("unit_price") > price))
 
 
 def customers_joined(customers: DataFrame, start: str | _dt.date = "2024-01-01",
                      end: str | _dt.date = "2024-12-31", state: str | None = None) -> DataFrame:
+    """Customers who joined within an inclusive date range, optionally of one state."""
     cond = F.col("join_date").between(F.lit(_date(start)), F.lit(_date(end)))
     if state is not None:
         cond = cond & (F.col("state") == state)
@@ -44,21 +48,25 @@ def customers_joined(customers: DataFrame, start: str | _dt.date = "2024-01-01",
 
 def orders_in_period(orders: DataFrame, start: str | _dt.date = "2024-08-10",
                      end: str | _dt.date = "2024-08-25", exclude_status: str = "Cancelled") -> DataFrame:
+    """Orders in an inclusive date range whose status differs from ``exclude_status``."""
     return orders.where(F.col("order_date").between(F.lit(_date(start)), F.lit(_date(end)))
                         & (F.col("status") != exclude_status))
 
 
 def orders_on_date(orders: DataFrame, day: str | _dt.date = "2024-08-15") -> DataFrame:
+    """Orders placed on one day."""
     return orders.where(F.col("order_date") == F.lit(_date(day)))
 
 
 def customers_joined_in_year(customers: DataFrame, year: int = 2024) -> DataFrame:
+    """Customers who joined in calendar ``year``, filtered as a date range."""
     return customers.where(in_year("join_date", year))
 
 
 # --- joins -------------------------------------------------------------------------------------
 
 def orders_with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each order with its customer's first and last name (inner join on customer id)."""
     o = orders.select("order_id", "customer_id", "order_date", "total_amount")
     c = customers.select("customer_id", "first_name", "last_name")
     return o.join(c, "customer_id", "inner").select("order_id", "order_date", "first_name", "last_name",
@@ -98,10 +106,12 @@ def order_line_details(orders: DataFrame, items: DataFrame, products: DataFrame)
 # --- aggregates ----------------------------------------------------------------------------------
 
 def distinct_categories(products: DataFrame) -> DataFrame:
+    """The distinct categories, compared exactly; NULL is one value."""
     return products.select("category").distinct()
 
 
 def order_count(orders: DataFrame) -> DataFrame:
+    """One row: the number of order rows (0 for an empty table)."""
     return orders.agg(F.count("*").alias("total_orders"))
 
 
@@ -148,6 +158,7 @@ def status_split(orders: DataFrame, status: str = "Delivered") -> DataFrame:
 
 
 def price_tiers(products: DataFrame, low: float = 1000, high: float = 3000) -> DataFrame:
+    """Product name, list price and its Budget / Mid-Range / Premium tier."""
     return products.select("product_name", "unit_price",
                            price_tier("unit_price", low, high).alias("price_tier"))
 

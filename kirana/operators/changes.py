@@ -56,6 +56,7 @@ def as_order_rows(incoming: DataFrame) -> DataFrame:
 
 
 def as_item_rows(incoming_items: DataFrame) -> DataFrame:
+    """Incoming lines as rows of the order-lines table (by column name)."""
     return incoming_items.select(*ORDER_ITEMS.columns)
 
 

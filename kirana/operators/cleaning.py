@@ -49,6 +49,7 @@ def fill_catalogue(df: DataFrame, median: float | None = None) -> DataFrame:
 
 
 def high_rated(df: DataFrame, threshold: float = 4.0, col: str = "rating") -> DataFrame:
+    """Rows rated at least ``threshold`` (a NULL rating never matches)."""
     return df.where(F.col(col) >= threshold)
 
 
@@ -99,14 +100,17 @@ def renumber(df: DataFrame, order_by: str = "line_no", index_col: str = "row_ind
 
 
 def with_price(df: DataFrame, source: str = "final_price", target: str = "price") -> DataFrame:
+    """Add the numeric price parsed from the currency text in ``source``."""
     return df.withColumn(target, parse_price(source))
 
 
 def with_quantity(df: DataFrame, keys: list[str] | None = None, seed: int = 42) -> DataFrame:
+    """Add the repeatable demonstration quantity, a function of the key columns."""
     return df.withColumn("quantity", synthetic_quantity(*(keys or ["product_id"]), seed=seed))
 
 
 def with_total(df: DataFrame) -> DataFrame:
+    """Add ``total_amount = price * quantity`` in double precision."""
     return df.withColumn("total_amount", F.col("price") * F.col("quantity").cast("double"))
 
 

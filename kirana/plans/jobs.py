@@ -224,6 +224,7 @@ def place_orders_job(spark: SparkSession, source: str, batch_id: int, output_dir
 
 
 def first_batch(spark: SparkSession, source: str) -> int | None:
+    """The smallest batch id of the incoming orders, or None when there are none."""
     return load_table(spark, source, "incoming_orders").agg(F.min("batch_id")).first()[0]
 
 

@@ -13,6 +13,7 @@ from kirana.schemas import SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` is stored inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -25,6 +26,7 @@ def load_table(spark: SparkSession, folder: str, name: str,
 
 
 def load_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """Several tables of one folder, by name."""
     return {n: load_table(spark, folder, n) for n in names}
 
 
@@ -34,6 +36,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table this library wrote, read back with its declared schema."""
     return spark.read.schema(schema).parquet(path)
 
 
