@@ -53,3 +53,16 @@ def test_layout_prunes_partitions(spark, sf001, out_dir):
     text = plan_text(df)
     assert "PartitionFilters: [isnotnull(status" in text and "(status#" in text
     assert df.count() == load_table(spark, sf001, "shop_orders").where(F.col("status") == "Delivered").count()
+
+
+def test_layout_keeps_empty_text_apart_from_null(spark, out_dir):
+    from kirana.schemas import CUSTOMERS
+    # Made-up customer rows whose state is empty text, NULL or an ordinary value.
+    rows = [(1, "a", "b", "e1", "x", "", None, None), (2, "a", "b", "e2", "x", None, None, None),
+            (3, "a", "b", "e3", "y", "North", None, None), (4, "a", "b", "e4", "", "", None, None)]
+    df = spark.createDataFrame(rows, CUSTOMERS.schema)
+    write_layout(df, f"{out_dir}/c", ["state"], ["city"])
+    back = read_layout(spark, f"{out_dir}/c", CUSTOMERS.schema)
+    assert sorted((r.customer_id, r.state, r.city) for r in back.collect()) == \
+        [(1, "", "x"), (2, None, "x"), (3, "North", "y"), (4, "", "")]
+    assert back.columns == CUSTOMERS.schema.names
