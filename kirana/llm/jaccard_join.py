@@ -8,15 +8,15 @@ the shingles themselves.
 Counts of unrelated texts differ little from each other, so one tree over a whole corpus would
 compare nearly everything with everything.  Documents are therefore first routed by their rarest
 shingles: two sets that overlap enough share one of the first ``n - ceil(0.75 n) + 1`` shingles in
-any common order.  Within a route the work goes in two steps.  Every document is verified against
-the route's first one, which joins large groups of near copies in linear time.  Where a route still
-holds documents of different groups, trees find the pairs across groups.  Pairs inside a group are
-never enumerated, as they cannot change it.
+any common order.  Within a route the work goes in two steps.  Every document is compared with the
+route's first one, by its point and then by its shingles, which joins large groups of near copies in
+linear time.  Where a route still holds documents of different groups, trees find the pairs across
+groups.  Pairs inside a group are never enumerated, as they cannot change it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,8 @@ from kirana.llm.grouping import connected_components, stored, tiled
 from kirana.llm.textarrays import Words, mix, shingle_set, slices
 
 PERCENT = 75
-COUNT_GROUPS = 64
+LEAST_COUNT_GROUPS = 64
+SHINGLES_PER_GROUP = 4
 LEAF_POINTS = 16
 ORDERED_SHINGLES = 1 << 19
 COUNTED_AT_ONCE = 4_000_000
@@ -45,6 +46,28 @@ def needed_overlap(size_a, size_b, percent: int = PERCENT):
     return -(-percent * (size_a + size_b) // (100 + percent))
 
 
+def _point(shingles: np.ndarray) -> bytes:
+    """Counts per group; larger sets have more groups, a power of two, so that the bound stays sharp."""
+    groups = max(LEAST_COUNT_GROUPS, 1 << (len(shingles) // SHINGLES_PER_GROUP).bit_length())
+    counts = np.bincount(((shingles >> np.uint64(20)) & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+    return b"1" + counts.astype("u1").tobytes() if counts.max() < 256 else b"4" + counts.astype("<u4").tobytes()
+
+
+def _counts(point: bytes, groups: int | None = None) -> np.ndarray:
+    """The counts of a point, added up to fewer ``groups`` if asked for."""
+    counts = np.frombuffer(point, "u1" if point[:1] == b"1" else "<u4", offset=1)
+    return counts if groups in (None, len(counts)) else counts.reshape(-1, groups).sum(axis=0)
+
+
+def _may_overlap(one: bytes, two: bytes, percent: int) -> bool:
+    a, b = _counts(one), _counts(two)
+    size_a, size_b = int(a.sum()), int(b.sum())
+    if 100 * min(size_a, size_b) < percent * max(size_a, size_b):
+        return False
+    groups = min(len(a), len(b))
+    return int(np.minimum(_counts(one, groups), _counts(two, groups)).sum()) >= needed_overlap(size_a, size_b, percent)
+
+
 def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of up to ``ORDERED_SHINGLES`` very common shingles, sorted, and about how common each is.
 
@@ -76,7 +99,7 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_routes(docs: DataFrame, percent: int) -> DataFrame:
-    """(id, node, n_shingles, routes): ``node`` names the document's set; copies within a task route once."""
+    """(id, node, n_shingles, counts, routes): ``node`` names the document's set; copies within a task route once."""
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def routes(found: np.ndarray, common: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -102,9 +125,10 @@ def shingle_routes(docs: DataFrame, percent: int) -> DataFrame:
                 seen = set()
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(nodes, pa.int64()), pa.array([len(found) for found in sets], pa.int64()),
-                 pa.array(lists, pa.list_(pa.int64()))], ["id", "node", "n_shingles", "routes"])
+                 pa.array(map(_point, sets), pa.binary()), pa.array(lists, pa.list_(pa.int64()))],
+                ["id", "node", "n_shingles", "counts", "routes"])
 
-    return docs.mapInArrow(run, "id long, node long, n_shingles long, routes array<long>")
+    return docs.mapInArrow(run, "id long, node long, n_shingles long, counts binary, routes array<long>")
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,13 +173,34 @@ def _overlapping(percent: int):
     return run
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int, members: int = 2000) -> DataFrame:
-    """Those of the distinct ``pairs`` (a, b) whose sets overlap enough; a head's members are spread over tasks."""
+def bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (a, b) whose summed smaller counts allow enough overlap."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            enough = [_may_overlap(one, two, percent)
+                      for one, two in zip(batch.column("one").to_pylist(), batch.column("two").to_pylist())]
+            yield batch.select(["a", "b"]).filter(pa.array(enough, pa.bool_()))
+
+    one, two = points.toDF("a", "one"), points.toDF("b", "two")
+    return pairs.join(two, "b").join(one, "a").select("a", "b", "one", "two").mapInArrow(run, "a long, b long")
+
+
+def verified(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], percent: int, members: int = 2000) -> DataFrame:
+    """Those of the distinct ``pairs`` (a, b) whose sets overlap enough; a head's members are spread over tasks.
+
+    ``texts`` gives (b, text) for a table of nodes ``b``.
+    """
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            sets = pa.array([found.tobytes() for found in _sets(part)], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("b"), sets], ["b", "shingles"])
+
+    pairs = stored(pairs, "bounded-pairs")
     heads = pairs.groupBy("a").agg(F.ceil(F.count("*") / members).cast("int").alias("parts"))
     rows = pairs.join(heads, "a").select("a", "b", F.expr("int(pmod(xxhash64(b), parts))").alias("part"))
     rows = rows.union(heads.select("a", F.col("a").alias("b"), F.explode(F.expr("sequence(0, parts - 1)"))))
-    return (rows.join(sets.select(F.col("node").alias("b"), "shingles"), "b").repartition("a", "part")
-            .sortWithinPartitions("a", "part", F.expr("a != b"))
+    sets = texts(rows.select("b").distinct()).mapInArrow(describe, "b long, shingles binary")
+    return (rows.join(sets, "b").repartition("a", "part").sortWithinPartitions("a", "part", F.expr("a != b"))
             .select("a", "b", "shingles").mapInArrow(_overlapping(percent), "a long, b long"))
 
 
@@ -190,7 +235,9 @@ def _tree_pairs(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in _runs(batches, ["route", "first", "second"]):
             node, group, side = (tile.column(name).to_numpy() for name in ("node", "component", "side"))
-            counts = np.frombuffer(b"".join(tile.column("counts").to_pylist()), np.uint32).reshape(len(node), -1).astype(np.int64)
+            points = tile.column("counts").to_pylist()
+            groups = min(len(_counts(point)) for point in points)
+            counts = np.array([_counts(point, groups) for point in points], np.int64)
             sizes = counts.sum(axis=1)
             rows = np.arange(len(node))
             inside = tile.column("first")[0].as_py() == tile.column("second")[0].as_py()
@@ -244,21 +291,14 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     met = stored(profiles.select(F.explode("routes").alias("route"), "node").repartition("route")
                  .sortWithinPartitions("route", "node").mapInArrow(_met, "route long, node long, first long"), "routes-met")
 
-    needed = met.select("node").union(met.select("first")).distinct().join(nodes, "node")
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            sets = _sets(part)
-            counts = [np.bincount((s >> np.uint64(20)).astype(np.int64) % COUNT_GROUPS, minlength=COUNT_GROUPS)
-                      .astype(np.uint32).tobytes() for s in sets]
-            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([s.tobytes() for s in sets], pa.binary()),
-                                              pa.array(counts, pa.binary())], ["node", "shingles", "counts"])
+    points = stored(met.select("node").union(met.select("first")).distinct()
+                    .join(profiles.select("node", "counts"), "node").dropDuplicates(["node"]), "shingle-counts")
 
-    sets = stored(texts.join(needed, "id").select("node", "text")
-                  .mapInArrow(describe, "node long, shingles binary, counts binary"), "shingle-sets")
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        return texts.join(wanted.join(nodes.withColumnRenamed("node", "b"), "b"), "id").select("b", "text")
 
     tested = met.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(verified(tested, sets, percent), "similar-pairs")
+    links = stored(verified(bounded(tested, points, percent), texts_of, percent), "similar-pairs")
     groups = connected_components(links)
 
     # Routes on which documents of different groups met; those with the same members count once.
@@ -270,10 +310,10 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                          F.bit_xor(F.xxhash64("node")).alias("members"))
                .where("low < high and size > 2").dropDuplicates(["size", "members"]).select("route", "main"))
     crossed = rows.join(crossed, "route").withColumn("minor", F.expr("component != main")).drop("main")
-    meeting = (tiled(crossed, "route", "node", "minor").join(sets.select("node", "counts"), "node")
+    meeting = (tiled(crossed, "route", "node", "minor").join(points, "node")
                .repartition("route", "first", "second").sortWithinPartitions("route", "first", "second"))
     pairs = meeting.mapInArrow(_tree_pairs(percent), "a long, b long").distinct().join(tested, ["a", "b"], "left_anti")
-    links = links.union(stored(verified(pairs, sets, percent), "similar-pairs"))
+    links = links.union(stored(verified(bounded(pairs, points, percent), texts_of, percent), "similar-pairs"))
 
     groups = stored(connected_components(links), "similar-groups")
     named = groups.join(nodes.withColumnRenamed("id", "smallest"), groups["id"] == nodes["node"]).groupBy("component").agg(
