@@ -53,14 +53,6 @@ def high_rated(df: DataFrame, threshold: float = 4.0, col: str = "rating") -> Da
     return df.where(F.col(col) >= threshold)
 
 
-def _null_safe_keys(keys: list[str]) -> list[Column]:
-    """Join keys under which NULL equals NULL: a NULL flag plus the value with NULL replaced."""
-    out = []
-    for k in keys:
-        out += [F.col(k).isNull().alias(f"_null_{k}"), F.coalesce(F.col(k), F.lit(0)).alias(f"_key_{k}")]
-    return out
-
-
 def first_positions(df: DataFrame, keys: list[str], order_by: str = "line_no") -> DataFrame:
     """Per key (NULLs as one key), the smallest position: a hash aggregate, combined map-side."""
     return df.groupBy(*keys).agg(F.min(order_by).alias("_first"))
@@ -73,12 +65,11 @@ def flag_duplicates(df: DataFrame, keys: list[str], order_by: str = "line_no") -
     large share of rows meets a single row on the other side, and adaptive execution splits its
     partition, instead of a window sorting the whole group in one task.
     """
-    firsts = first_positions(df, keys, order_by).select(*_null_safe_keys(keys), "_first")
-    join_keys = [c for k in keys for c in (f"_null_{k}", f"_key_{k}")]
-    rows = df.select("*", *_null_safe_keys(keys))
-    return (rows.join(firsts, join_keys, "inner")
+    firsts = first_positions(df, keys, order_by).withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    same_key = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return (df.join(firsts, same_key, "inner")
             .withColumn("is_duplicate", F.col(order_by) > F.col("_first"))
-            .drop(*join_keys, "_first"))
+            .drop(*(f"_key_{k}" for k in keys), "_first"))
 
 
 def dedup_keep_first(df: DataFrame, keys: list[str], order_by: str = "line_no") -> DataFrame:

@@ -10,16 +10,12 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.session import checkpoint_root
 
-# Up to this many distinct values, a value-count table is small enough to finish on the driver.
-LOCAL_DISTINCT_LIMIT = 100_000
-
 # Rows one bucket of an ordered operator should hold at most, so one task can sort it.
 ROWS_PER_BUCKET = 5_000_000
 
@@ -75,13 +71,7 @@ def global_index(df: DataFrame, order_col: str, index_col: str = "row_index",
             .drop("_bucket", "_offset"))
 
 
-def _local_rank_values(rows: list[tuple[float, int]], ranks: list[int]) -> list[float]:
-    values, weights = zip(*sorted(rows))
-    ends = np.cumsum(weights)
-    return [float(values[int(np.searchsorted(ends, k, side="right"))]) for k in ranks]
-
-
-def _parallel_rank_values(counts: DataFrame, value_col: str, ranks: list[int]) -> list[float]:
+def _rank_values(counts: DataFrame, value_col: str, ranks: list[int]) -> list[float]:
     """Values at 0-based ``ranks`` of the multiset given by (value, n) rows, searched bucket by bucket."""
     bucketed = _bucketed(counts, value_col, _bucket_count(counts, counts.count(), None))
     totals = [(r["_bucket"], r["w"]) for r in bucketed.groupBy("_bucket").agg(F.sum("n").alias("w")).collect()]
@@ -101,28 +91,18 @@ def exact_median(df: DataFrame, col: str) -> float | None:
     """Exact median of the non-missing values of ``col`` (NULL and NaN ignored).
 
     The middle value, or the mean of the two middle values for an even count; ``None`` when no value
-    is present.  Values are first counted per distinct value (a map-side combined aggregate), so the
-    work after the scan grows with the number of distinct values, not rows.  Up to
-    ``LOCAL_DISTINCT_LIMIT`` distinct values the counts are fetched in one bounded pass and the
-    middle is found on the driver; beyond that the rank search runs in parallel quantile buckets.
+is present.  Values are first counted per distinct value (a map-side combined aggregate), so the
+    work after the scan grows with the number of distinct values, not rows; the middle ranks are then
+    searched in quantile buckets of these counts, in parallel.
     """
     c = F.col(col)
     present = df.where(c.isNotNull() & ~F.isnan(c.cast("double")))
-    counts = present.groupBy(c.cast("double").alias("v")).agg(F.count("*").alias("n"))
-    head = counts.limit(LOCAL_DISTINCT_LIMIT + 1).collect()
-    if not head:
+    checkpoint_root(df.sparkSession)
+    counts = present.groupBy(c.cast("double").alias("v")).agg(F.count("*").alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0]
+    if total is None:
         return None
-    if len(head) <= LOCAL_DISTINCT_LIMIT:
-        rows = [(r["v"], r["n"]) for r in head]
-        total = sum(n for _, n in rows)
-        ranks = sorted({(total - 1) // 2, total // 2})
-        values = _local_rank_values(rows, ranks)
-    else:
-        checkpoint_root(df.sparkSession)
-        counts = counts.checkpoint()
-        total = counts.agg(F.sum("n")).first()[0]
-        ranks = sorted({(total - 1) // 2, total // 2})
-        values = _parallel_rank_values(counts, "v", ranks)
+    values = _rank_values(counts, "v", sorted({(total - 1) // 2, total // 2}))
     return (values[0] + values[-1]) / 2.0
 
 

@@ -68,11 +68,11 @@ def category_sales(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders whose stored total differs from the discounted sum of their lines."""
-    lines = (items.distinct()
+    lines = (items.repartition("order_id").distinct()
              .where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
              .groupBy("order_id")
              .agg(F.sum(_line_net()).alias("net"), F.sum(_line_gross()).alias("gross")))
-    o = distinct_orders(orders.select("order_id", "total_amount")).where(F.col("total_amount").isNotNull())
+    o = orders.select("order_id", "total_amount").distinct().where(F.col("total_amount").isNotNull())
     joined = o.join(lines, "order_id", "left")
     net = F.coalesce(F.col("net"), F.lit(0)).cast("decimal(38,6)")
     gross = F.coalesce(F.col("gross"), F.lit(0)).cast("decimal(38,2)")
@@ -89,10 +89,10 @@ def top_products_by_revenue(items: DataFrame, products: DataFrame, k: int = 10)
     """
     known = products.select("product_id").distinct()
     lines = (items.distinct()
-             .where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
-             .join(known, "product_id", "left_semi"))
+             .where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()))
     per_product = (lines.groupBy("product_id")
-                   .agg(F.sum(_line_gross()).cast("decimal(38,2)").alias("revenue")))
+                   .agg(F.sum(_line_gross()).cast("decimal(38,2)").alias("revenue"))
+                   .join(known, "product_id", "left_semi"))
     top = per_product.orderBy(F.desc("revenue"), F.asc("product_id")).limit(k)
     w = Window.orderBy(F.desc("revenue"), F.asc("product_id"))
     return top.select(F.row_number().over(w).alias("rank"), "product_id", "revenue")
@@ -184,13 +184,16 @@ def line_price_deviation(items: DataFrame, products: DataFrame) -> DataFrame:
     """
     list_price = (products.where(F.col("unit_price").isNotNull())
                   .groupBy("product_id").agg(F.min("unit_price").alias("list_price")))
-    per_product = (items.distinct().where(F.col("unit_price").isNotNull())
-                   .join(list_price, "product_id", "inner")
-                   .groupBy("product_id", "list_price")
-                   .agg(F.count("*").alias("lines"),
-                        F.count_if(F.col("unit_price") < F.col("list_price")).alias("lines_below_list"),
-                        F.count_if(F.col("unit_price") > F.col("list_price")).alias("lines_above_list")))
-    return per_product
+    per_price = (items.distinct().where(F.col("unit_price").isNotNull())
+                 .groupBy("product_id", "unit_price").agg(F.count("*").alias("lines")))
+
+    def lines_if(condition):
+        return F.sum(F.when(condition, F.col("lines")).otherwise(0))
+
+    return (per_price.join(list_price, "product_id", "inner").groupBy("product_id", "list_price")
+            .agg(F.sum("lines").alias("lines"),
+                 lines_if(F.col("unit_price") < F.col("list_price")).alias("lines_below_list"),
+                 lines_if(F.col("unit_price") > F.col("list_price")).alias("lines_above_list")))
 
 
 def stock_moves_by_reason(moves: DataFrame) -> DataFrame:

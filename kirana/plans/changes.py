@@ -116,14 +116,14 @@ def write_orders_layout(spark: SparkSession, source: str, out_dir: str | None =
     """The orders table written partitioned by status and sorted by order date, read back."""
     path = f"{out_dir or new_run_dir(spark, 'orders_layout')}/shop_orders"
     write_layout(load_table(spark, source, "shop_orders"), path, ["status"], ["order_date"])
-    return read_layout(spark, path, ORDERS.schema)
+    return read_layout(spark, path, ORDERS.schema, ["status"])
 
 
 def write_customers_layout(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """The customers table written partitioned by state and sorted by city, read back."""
     path = f"{out_dir or new_run_dir(spark, 'customers_layout')}/shop_customers"
     write_layout(load_table(spark, source, "shop_customers"), path, ["state"], ["city"])
-    return read_layout(spark, path, CUSTOMERS.schema)
+    return read_layout(spark, path, CUSTOMERS.schema, ["state"])
 
 
 WRITE_ORDERS_LAYOUT_SQL = "SELECT * FROM shop_orders"

@@ -178,12 +178,12 @@ def _load_decisions(spark: SparkSession, log_path: str) -> DataFrame | None:
 
 
 def replay_order_batches_job(spark: SparkSession, source: str, output_dir: str,
-                             max_rounds: int = 100_000) -> DataFrame | None:
+                             max_rounds: int | None = None) -> DataFrame | None:
     """Decide every batch, write the final tables and the outcome table; returns the outcomes.
 
     Decisions are appended to ``<output_dir>/decision_log`` after every round.  Running again with
     the same ``output_dir`` resumes from that log.  The final tables are written once every batch is
-    decided; if ``max_rounds`` ends the run earlier, nothing is published and ``None`` is returned.
+    decided.  ``max_rounds`` may end the run earlier: nothing is then published and ``None`` returned.
     """
     # Work tables are rebuilt by every run in a folder of its own; a resumed run relies only on the
     # decision log, never on work tables a stopped run may have left half written.
@@ -209,7 +209,7 @@ def replay_order_batches_job(spark: SparkSession, source: str, output_dir: str,
     decisions = current()
     open_left = decisions.where(F.col("decision") == OPEN).count()
     round_no = last_round
-    while open_left > 0 and round_no - last_round < max_rounds:
+    while open_left > 0 and (max_rounds is None or round_no - last_round < max_rounds):
         round_no += 1
         checks = _checks(inp, decisions)
         verdict = (checks.groupBy("batch_id")

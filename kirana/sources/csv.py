@@ -27,6 +27,7 @@ _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',  # otherwise a NUL character beside a quote is lost
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -45,6 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     :func:`infer_types` to choose types.
     """
     reader = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+              .option("charToEscapeQuoteEscaping", '"')
               .option("multiLine", "true" if multiline else "false")
               .option("nullValue", _NULL_MARKER).option("emptyValue", ""))
     if schema is not None:

@@ -19,8 +19,12 @@ from pyspark.sql import types as T
 ROWS_PER_TASK = 5_000_000
 
 
-def _blank_flag(col: str) -> str:
-    return f"_blank_{col}"
+# Put before text in folder names, where empty text could not be told from NULL.
+TEXT_MARK = "v"
+
+
+def _text_columns(schema: T.StructType, names: list[str]) -> list[str]:
+    return [c for c in names if isinstance(schema[c].dataType, T.StringType)]
 
 
 def write_layout(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str],
@@ -28,39 +32,22 @@ def write_layout(df: DataFrame, path: str, partition_by: list[str], cluster_by:
     """Write ``df`` partitioned by ``partition_by`` and sorted by ``cluster_by`` in each file.
 
     The number of range partitions grows with the row count unless ``num_partitions`` is given.
-    A folder name cannot tell empty text from NULL, so when a text partition column holds empty
-    text, a flag column marking those rows is kept in the files and :func:`read_layout` restores
-    the text.  Both facts come from one counting pass.
+    Text in folder names starts with a fixed mark, which :func:`read_layout` takes off again.
     """
-    text_parts = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
-    stats = df.agg(F.count("*").alias("_rows"),
-                   *[F.count_if(F.col(c) == "").alias(_blank_flag(c)) for c in text_parts]).first()
-    flagged = df
-    for c in text_parts:
-        if stats[_blank_flag(c)]:
-            flagged = flagged.withColumn(_blank_flag(c), F.col(c) == "")
+    marked = df.withColumns({c: F.concat(F.lit(TEXT_MARK), F.col(c)) for c in _text_columns(df.schema, partition_by)})
     keys = [F.col(c) for c in [*partition_by, *cluster_by]]
     n = num_partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                              -(-stats["_rows"] // ROWS_PER_TASK))
-    laid = flagged.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                              -(-df.count() // ROWS_PER_TASK))
+    laid = marked.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     laid.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
-def read_layout(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_layout(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str]) -> DataFrame:
     """Read a layout back with its declared schema and original column order.
 
-    Filters on a partition column prune folders.  A NULL partition value reads back as NULL; empty
-    text is restored where the writer flagged it (such a column is then an expression, and filters
-    on it no longer prune).
+    Filters on a partition column prune folders.  NULL and empty text come back as they were.
     """
-    stored = spark.read.parquet(path).columns
-    flags = [f for f in stored if f.startswith("_blank_") and f[len("_blank_"):] in schema.names]
-    full = T.StructType(schema.fields + [T.StructField(f, T.BooleanType()) for f in flags])
-    df = spark.read.schema(full).parquet(path)
-    cols = []
-    for c in schema.names:
-        col = F.col(f"`{c}`")
-        if _blank_flag(c) in flags:
-            col = F.when(F.col(_blank_flag(c)), F.lit("")).otherwise(col).alias(c)
-        cols.append(col)
-    return df.select(*cols)
+    text = _text_columns(schema, partition_by)
+    return spark.read.schema(schema).parquet(path).select(
+        *(F.substr(F.col(f"`{c}`"), F.lit(len(TEXT_MARK) + 1)).alias(c) if c in text else F.col(f"`{c}`")
+          for c in schema.names))

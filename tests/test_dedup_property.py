@@ -27,15 +27,10 @@ def test_matches_pandas(spark, rows):
 
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.one_of(st.none(), st.just(float("nan")), st.integers(0, 50).map(lambda v: v / 10)),
-                min_size=0, max_size=120), st.booleans())
-def test_median_matches_pandas(spark, values, parallel):
+                min_size=0, max_size=120))
+def test_median_matches_pandas(spark, values):
     import math
-    old = positions.LOCAL_DISTINCT_LIMIT
-    positions.LOCAL_DISTINCT_LIMIT = 0 if parallel else old
-    try:
-        df = spark.createDataFrame([(v,) for v in values], "rating double")
-        got = positions.exact_median(df, "rating")
-    finally:
-        positions.LOCAL_DISTINCT_LIMIT = old
+    df = spark.createDataFrame([(v,) for v in values], "rating double")
+    got = positions.exact_median(df, "rating")
     want = pd.Series(values, dtype="float64").median()
     assert (got is None and math.isnan(want)) or got == want

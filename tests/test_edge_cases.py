@@ -56,8 +56,7 @@ def test_median_all_missing_and_nan(spark):
     assert cleaning.fill_median(df, "rating").where(F.col("rating").isNotNull()).count() == 0
 
 
-def test_median_parallel_path_matches_numpy(spark, monkeypatch):
-    monkeypatch.setattr(positions, "LOCAL_DISTINCT_LIMIT", 0)
+def test_median_matches_numpy(spark):
     rng = np.random.default_rng(7)
     for n in (1, 2, 5, 1000, 1001):
         values = rng.integers(0, 300, n).astype(float)
@@ -298,3 +297,17 @@ def test_bucket_count_grows_with_rows(spark, monkeypatch):
     pairs = positions.consecutive_pair_counts(spark.createDataFrame(rows, "g long, t long, l long, s string"),
                                               "g", ["t", "l"], "s")
     assert {(r.from_value, r.to_value): r.transitions for r in pairs.collect()} == {("A", "B"): 250, ("B", "A"): 249}
+
+
+def test_text_keys_can_be_flagged(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "a"), (4, None), (5, "")], "line_no long, title string")
+    flags = {r.line_no: r.is_duplicate for r in cleaning.flag_duplicates(df, ["title"]).collect()}
+    assert flags == {1: False, 2: False, 3: True, 4: True, 5: False}
+
+
+def test_nul_beside_a_quote_survives_csv(spark, out_dir):
+    from kirana.sources.csv import read_csv, write_csv
+    texts = ['"\x00', '\x00"', '"\x00"', "\x00", '""\x00,']
+    df = spark.createDataFrame(list(enumerate(texts)), "i long, t string")
+    write_csv(df, f"{out_dir}/nul")
+    assert [r.t for r in read_csv(spark, f"{out_dir}/nul", df.schema).orderBy("i").collect()] == texts

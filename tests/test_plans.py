@@ -49,9 +49,10 @@ def test_columns_are_pruned(spark, sf001):
 def test_layout_prunes_partitions(spark, sf001, out_dir):
     path = f"{out_dir}/orders"
     write_layout(load_table(spark, sf001, "shop_orders"), path, ["status"], ["order_date"])
-    df = read_layout(spark, path, ORDERS.schema).where(F.col("status") == "Delivered")
+    df = read_layout(spark, path, ORDERS.schema, ["status"]).where(F.col("status") == "Delivered")
     text = plan_text(df)
-    assert "PartitionFilters: [isnotnull(status" in text and "(status#" in text
+    filters = text.split("PartitionFilters: [")[1].split("]")[0]
+    assert "status#" in filters and "Delivered" in filters
     assert df.count() == load_table(spark, sf001, "shop_orders").where(F.col("status") == "Delivered").count()
 
 
@@ -62,7 +63,22 @@ def test_layout_keeps_empty_text_apart_from_null(spark, out_dir):
             (3, "a", "b", "e3", "y", "North", None, None), (4, "a", "b", "e4", "", "", None, None)]
     df = spark.createDataFrame(rows, CUSTOMERS.schema)
     write_layout(df, f"{out_dir}/c", ["state"], ["city"])
-    back = read_layout(spark, f"{out_dir}/c", CUSTOMERS.schema)
+    back = read_layout(spark, f"{out_dir}/c", CUSTOMERS.schema, ["state"])
     assert sorted((r.customer_id, r.state, r.city) for r in back.collect()) == \
         [(1, "", "x"), (2, None, "x"), (3, "North", "y"), (4, "", "")]
     assert back.columns == CUSTOMERS.schema.names
+    filters = plan_text(back.where("state = 'North'")).split("PartitionFilters: [")[1].split("]")[0]
+    assert "state#" in filters and "North" in filters
+
+
+def test_lines_are_aggregated_before_the_product_join(spark, sf001):
+    from kirana.plans import orders
+    for job in (orders.top_products_by_revenue, orders.line_price_deviation):
+        tree = plan_text(job(spark, sf001)).split("(1) Scan")[0]
+        assert "Aggregate" in tree[tree.index("Join"):]
+
+
+def test_reconciliation_can_be_compared_with_itself(spark, sf0001):
+    from kirana.plans import orders
+    rows = orders.order_total_reconciliation(spark, sf0001)
+    assert rows.exceptAll(orders.order_total_reconciliation(spark, sf0001)).count() == 0
