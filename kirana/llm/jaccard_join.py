@@ -29,7 +29,7 @@ from kirana.llm.textarrays import Words, mix, shingle_set, slices
 PERCENT = 75
 LEAST_COUNT_GROUPS = 64
 SHINGLES_PER_GROUP = 4
-LEAF_POINTS = 16
+LEAF_POINTS = 64
 ORDERED_SHINGLES = 1 << 19
 COUNTED_AT_ONCE = 4_000_000
 REPORTED_COUNT = 8
@@ -217,7 +217,7 @@ class CountTree:
 
     def meet(self, other: CountTree, counts: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[np.ndarray]:
         """Pairs of rows whose bounded overlap may suffice."""
-        if np.minimum(self.most, other.most).sum() < needed_overlap(self.least, other.least, percent):
+        if np.minimum(self.most, other.most).sum(dtype=np.int64) < needed_overlap(self.least, other.least, percent):
             return
         if self.children and (not other.children or len(self.rows) >= len(other.rows)):
             for child in self.children:
@@ -226,9 +226,9 @@ class CountTree:
             for child in other.children:
                 yield from self.meet(child, counts, sizes, percent)
         else:
-            a, b = np.repeat(self.rows, len(other.rows)), np.tile(other.rows, len(self.rows))
-            enough = np.minimum(counts[a], counts[b]).sum(axis=1) >= needed_overlap(sizes[a], sizes[b], percent)
-            yield np.stack([a[enough], b[enough]])
+            overlap = np.minimum(counts[self.rows][:, None], counts[other.rows]).sum(axis=2, dtype=np.int32)
+            a, b = np.nonzero(overlap >= needed_overlap(sizes[self.rows][:, None], sizes[other.rows], percent))
+            yield np.stack([self.rows[a], other.rows[b]])
 
 
 def _tree_pairs(percent: int):
@@ -239,6 +239,7 @@ def _tree_pairs(percent: int):
             groups = min(len(_counts(point)) for point in points)
             counts = np.array([_counts(point, groups) for point in points], np.int64)
             sizes = counts.sum(axis=1)
+            counts = counts.astype(np.min_scalar_type(int(counts.max())))
             rows = np.arange(len(node))
             inside = tile.column("first")[0].as_py() == tile.column("second")[0].as_py()
             sides = [rows, rows] if inside else [rows[side == 0], rows[side == 1]]
