@@ -132,22 +132,24 @@ def shingle_routes(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (route, node) in order: the rows of routes with two nodes or more, with the first of them."""
-    route = node = first = None
+    """From (route, node, size, largest) in order: the rows of routes with two nodes or more, with the first of them."""
+    route = node = None
+    head = np.zeros((3, 1), np.int64)
     for batch in batches:
-        routes, nodes = (batch.column(i).to_numpy() for i in range(2))
+        routes, *columns = (column.to_numpy() for column in batch.columns)
         if not len(routes):
             continue
+        rows = np.stack(columns)
         opens = np.append(True, routes[1:] != routes[:-1])
-        fresh = opens | np.append(True, nodes[1:] != nodes[:-1])
+        fresh = opens | np.append(True, rows[0, 1:] != rows[0, :-1])
         if routes[0] == route:
-            opens[0], fresh[0] = False, nodes[0] != node
+            opens[0], fresh[0] = False, rows[0, 0] != node
         begins = np.maximum.accumulate(np.where(opens, np.arange(len(routes)), -1))
-        firsts = np.where(begins < 0, first if first is not None else 0, nodes[begins])
+        heads = np.where(begins < 0, head, rows[:, begins])
         later = fresh & ~opens
-        yield pa.RecordBatch.from_arrays([pa.array(routes[later]), pa.array(nodes[later]), pa.array(firsts[later])],
-                                         ["route", "node", "first"])
-        route, node, first = routes[-1], nodes[-1], firsts[-1]
+        yield pa.RecordBatch.from_arrays([pa.array(column[later]) for column in (routes, *rows, *heads)],
+                                         ["route", "node", "size", "largest", "first", "first_size", "first_largest"])
+        route, node, head = routes[-1], rows[0, -1], heads[:, -1:]
 
 
 def _overlapping(percent: int):
@@ -205,36 +207,42 @@ def verified(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], percent:
 
 
 class CountTree:
-    """An R-tree of points of counts; a box keeps the largest count per group and the smallest set."""
+    """An R-tree of points of counts; a box keeps the largest count per group, the smallest set and the highest limit.
 
-    def __init__(self, counts: np.ndarray, sizes: np.ndarray, rows: np.ndarray):
-        self.rows, self.most, self.least = rows, counts[rows].max(axis=0), sizes[rows].min()
+    ``largest`` limits the size of the sets that a point can be linked with.
+    """
+
+    def __init__(self, counts: np.ndarray, sizes: np.ndarray, largest: np.ndarray, rows: np.ndarray):
+        self.counts, self.sizes, self.largest = counts[rows], sizes[rows], largest[rows]
+        self.rows, self.most, self.least, self.limit = rows, self.counts.max(axis=0), self.sizes.min(), self.largest.max()
         self.children: list[CountTree] = []
         if len(rows) > LEAF_POINTS:
-            widest = np.ptp(counts[rows], axis=0).argmax()
-            order = rows[np.argsort(counts[rows, widest], kind="stable")]
-            self.children = [CountTree(counts, sizes, half) for half in np.array_split(order, 2)]
-
-    def meet(self, other: CountTree, counts: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[np.ndarray]:
-        """Pairs of rows whose bounded overlap may suffice."""
-        if np.minimum(self.most, other.most).sum(dtype=np.int64) < needed_overlap(self.least, other.least, percent):
+            widest = np.ptp(self.counts, axis=0).argmax()
+            order = rows[np.argsort(self.counts[:, widest], kind="stable")]
+            self.children = [CountTree(counts, sizes, largest, half) for half in np.array_split(order, 2)]
+
+    def meet(self, other: CountTree, percent: int) -> Iterator[np.ndarray]:
+        """Pairs of rows whose limits and whose bounded overlap allow a link."""
+        if (self.limit < other.least or other.limit < self.least or
+                np.minimum(self.most, other.most).sum(dtype=np.int64) < needed_overlap(self.least, other.least, percent)):
             return
         if self.children and (not other.children or len(self.rows) >= len(other.rows)):
             for child in self.children:
-                yield from child.meet(other, counts, sizes, percent)
+                yield from child.meet(other, percent)
         elif other.children:
             for child in other.children:
-                yield from self.meet(child, counts, sizes, percent)
+                yield from self.meet(child, percent)
         else:
-            overlap = np.minimum(counts[self.rows][:, None], counts[other.rows]).sum(axis=2, dtype=np.int32)
-            a, b = np.nonzero(overlap >= needed_overlap(sizes[self.rows][:, None], sizes[other.rows], percent))
-            yield np.stack([self.rows[a], other.rows[b]])
+            a, b = np.nonzero((self.largest[:, None] >= other.sizes) & (self.sizes[:, None] <= other.largest))
+            overlap = np.minimum(self.counts[a], other.counts[b]).sum(axis=1, dtype=np.int64)
+            enough = overlap >= needed_overlap(self.sizes[a], other.sizes[b], percent)
+            yield np.stack([self.rows[a[enough]], other.rows[b[enough]]])
 
 
 def _tree_pairs(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in _runs(batches, ["route", "first", "second"]):
-            node, group, side = (tile.column(name).to_numpy() for name in ("node", "component", "side"))
+            node, group, side, largest = (tile.column(name).to_numpy() for name in ("node", "component", "side", "largest"))
             points = tile.column("counts").to_pylist()
             groups = min(len(_counts(point)) for point in points)
             counts = np.array([_counts(point, groups) for point in points], np.int64)
@@ -245,8 +253,8 @@ def _tree_pairs(percent: int):
             sides = [rows, rows] if inside else [rows[side == 0], rows[side == 1]]
             if not all(map(len, sides)):
                 continue
-            trees = [CountTree(counts, sizes, part) for part in sides]
-            for a, b in trees[0].meet(trees[1], counts, sizes, percent):
+            trees = [CountTree(counts, sizes, largest, part) for part in sides]
+            for a, b in trees[0].meet(trees[1], percent):
                 across = group[a] != group[b]
                 low, high = np.minimum(node[a], node[b])[across], np.maximum(node[a], node[b])[across]
                 yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
@@ -289,8 +297,14 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
     profiles = stored(shingle_routes(texts, percent), "shingle-routes")
     nodes = profiles.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
-    met = stored(profiles.select(F.explode("routes").alias("route"), "node").repartition("route")
-                 .sortWithinPartitions("route", "node").mapInArrow(_met, "route long, node long, first long"), "routes-met")
+    # Two sets share nothing that comes before the first route on which both lie, in the order of all
+    # shingles.  So on that route a set can only be linked with sets up to the size ``largest``.
+    routed = profiles.select(F.posexplode("routes").alias("place", "route"), "node", F.col("n_shingles").alias("size"))
+    largest = F.expr(f"{100 + percent} * (size - place) div {percent} - size").alias("largest")
+    met = stored(routed.select("route", "node", "size", largest).repartition("route")
+                 .sortWithinPartitions("route", "node").mapInArrow(
+                     _met, "route long, node long, size long, largest long, first long, first_size long, first_largest long"),
+                 "routes-met")
 
     points = stored(met.select("node").union(met.select("first")).distinct()
                     .join(profiles.select("node", "counts"), "node").dropDuplicates(["node"]), "shingle-counts")
@@ -298,19 +312,29 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def texts_of(wanted: DataFrame) -> DataFrame:
         return texts.join(wanted.join(nodes.withColumnRenamed("node", "b"), "b"), "id").select("b", "text")
 
-    tested = met.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    tested = met.where("first_size <= largest and size <= first_largest").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(verified(bounded(tested, points, percent), texts_of, percent), "similar-pairs")
     groups = connected_components(links)
 
-    # Routes on which documents of different groups met; those with the same members count once.
-    rows = met.select("route", "node").union(met.select("route", "first").distinct())
-    rows = rows.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    crossed = (rows.groupBy("route").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.mode("component").alias("main"), F.count("*").alias("size"),
-                                         F.bit_xor(F.xxhash64("node")).alias("members"))
-               .where("low < high and size > 2").dropDuplicates(["size", "members"]).select("route", "main"))
-    crossed = rows.join(crossed, "route").withColumn("minor", F.expr("component != main")).drop("main")
+    # Routes on which documents of different groups met.  Of those with the same members the first in
+    # the order of all shingles counts, which has the highest limits.
+    rows = met.select("route", "node", "size", "largest").union(
+        met.select("route", "first", "first_size", "first_largest").distinct())
+    rows = rows.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
+        "route", "node", "largest", F.expr("largest < size").alias("late"), F.coalesce("component", "node").alias("component"))
+    crossed = (rows.groupBy("route", "component").agg(
+        F.count("*").alias("size"), F.count_if("late").alias("late"), F.sum("largest").alias("limits"),
+        F.bit_xor(F.xxhash64("node")).alias("members"))
+        .groupBy("route").agg(F.count("*").alias("components"), F.sum("size").alias("size"), F.sum("late").alias("late"),
+                              F.max(F.struct("size", "component")).alias("main"), F.sum("limits").alias("limits"),
+                              F.bit_xor("members").alias("members"))
+        .groupBy("size", "members").agg(F.max_by(F.struct("*"), F.struct("limits", "route")).alias("of"))
+        .select("of.*").where("components > 1 and size > 2 and late < size")
+        .select("route", F.col("main.component").alias("main"), F.expr("late > main.size").alias("mostly_late")))
+    # Neither two sets with limits below their own sizes can be linked, nor do two of one group need to
+    # meet: the larger of these parts of a route is the major one.
+    crossed = (rows.join(crossed, "route").withColumn("minor", F.expr("if(mostly_late, not late, component != main)"))
+               .select("route", "node", "largest", "component", "minor"))
     meeting = (tiled(crossed, "route", "node", "minor").join(points, "node")
                .repartition("route", "first", "second").sortWithinPartitions("route", "first", "second"))
     pairs = meeting.mapInArrow(_tree_pairs(percent), "a long, b long").distinct().join(tested, ["a", "b"], "left_anti")
