@@ -14,7 +14,7 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to the session's shared folder and read back, so that later steps start from files."""
     spark = rows.sparkSession
     path = new_run_dir(spark, name)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -28,7 +28,6 @@ from kirana.llm.textarrays import Words, mix, shingle_set, slices
 
 PERCENT = 75
 LEAST_COUNT_GROUPS = 64
-SHINGLES_PER_GROUP = 4
 LEAF_POINTS = 64
 ORDERED_SHINGLES = 1 << 19
 COUNTED_AT_ONCE = 4_000_000
@@ -48,7 +47,7 @@ def needed_overlap(size_a, size_b, percent: int = PERCENT):
 
 def _point(shingles: np.ndarray) -> bytes:
     """Counts per group; larger sets have more groups, a power of two, so that the bound stays sharp."""
-    groups = max(LEAST_COUNT_GROUPS, 1 << (len(shingles) // SHINGLES_PER_GROUP).bit_length())
+    groups = max(LEAST_COUNT_GROUPS, 1 << len(shingles).bit_length())
     counts = np.bincount(((shingles >> np.uint64(20)) & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
     return b"1" + counts.astype("u1").tobytes() if counts.max() < 256 else b"4" + counts.astype("<u4").tobytes()
 
@@ -213,13 +212,15 @@ class CountTree:
     """
 
     def __init__(self, counts: np.ndarray, sizes: np.ndarray, largest: np.ndarray, rows: np.ndarray):
-        self.counts, self.sizes, self.largest = counts[rows], sizes[rows], largest[rows]
-        self.rows, self.most, self.least, self.limit = rows, self.counts.max(axis=0), self.sizes.min(), self.largest.max()
+        own = counts[rows]
+        self.rows, self.most, self.least, self.limit = rows, own.max(axis=0), sizes[rows].min(), largest[rows].max()
         self.children: list[CountTree] = []
         if len(rows) > LEAF_POINTS:
-            widest = np.ptp(self.counts, axis=0).argmax()
-            order = rows[np.argsort(self.counts[:, widest], kind="stable")]
+            order = rows[np.argsort(own[:, (self.most - own.min(axis=0)).argmax()], kind="stable")]
+            del own
             self.children = [CountTree(counts, sizes, largest, half) for half in np.array_split(order, 2)]
+        else:
+            self.counts, self.sizes, self.largest = own, sizes[rows], largest[rows]
 
     def meet(self, other: CountTree, percent: int) -> Iterator[np.ndarray]:
         """Pairs of rows whose limits and whose bounded overlap allow a link."""
@@ -245,9 +246,11 @@ def _tree_pairs(percent: int):
             node, group, side, largest = (tile.column(name).to_numpy() for name in ("node", "component", "side", "largest"))
             points = tile.column("counts").to_pylist()
             groups = min(len(_counts(point)) for point in points)
-            counts = np.array([_counts(point, groups) for point in points], np.int64)
-            sizes = counts.sum(axis=1)
-            counts = counts.astype(np.min_scalar_type(int(counts.max())))
+            most = max(int(_counts(point, groups).max()) for point in points)
+            counts = np.empty((len(points), groups), np.min_scalar_type(most))
+            for row, point in enumerate(points):
+                counts[row] = _counts(point, groups)
+            sizes = counts.sum(axis=1, dtype=np.int64)
             rows = np.arange(len(node))
             inside = tile.column("first")[0].as_py() == tile.column("second")[0].as_py()
             sides = [rows, rows] if inside else [rows[side == 0], rows[side == 1]]
@@ -316,20 +319,27 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = stored(verified(bounded(tested, points, percent), texts_of, percent), "similar-pairs")
     groups = connected_components(links)
 
-    # Routes on which documents of different groups met.  Of those with the same members the first in
-    # the order of all shingles counts, which has the highest limits.
-    rows = met.select("route", "node", "size", "largest").union(
-        met.select("route", "first", "first_size", "first_largest").distinct())
-    rows = rows.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
-        "route", "node", "largest", F.expr("largest < size").alias("late"), F.coalesce("component", "node").alias("component"))
+    # Routes on which three sets or more met, of different groups (two were compared above).  Of those
+    # with the same members the first in the order of all shingles counts, which has the highest limits.
+    members = met
+    for name in ("node", "first"):
+        members = members.join(groups.toDF(name, f"{name}_group"), name, "left").withColumn(
+            f"{name}_group", F.coalesce(f"{name}_group", name))
+    crossings = members.groupBy("route").agg(F.count("*").alias("later"), F.bool_or(
+        F.expr("node_group != first_group")).alias("mixed")).where("later > 1 and mixed").select("route")
+    members = members.join(crossings, "route", "left_semi")
+    columns = ["route", "node", "size", "largest", "component"]
+    rows = stored(members.select("route", "node", "size", "largest", "node_group").toDF(*columns).union(
+        members.select("route", "first", "first_size", "first_largest", "first_group").distinct())
+        .withColumn("late", F.expr("largest < size")).drop("size"), "crossed-routes")
     crossed = (rows.groupBy("route", "component").agg(
         F.count("*").alias("size"), F.count_if("late").alias("late"), F.sum("largest").alias("limits"),
         F.bit_xor(F.xxhash64("node")).alias("members"))
-        .groupBy("route").agg(F.count("*").alias("components"), F.sum("size").alias("size"), F.sum("late").alias("late"),
+        .groupBy("route").agg(F.sum("size").alias("size"), F.sum("late").alias("late"),
                               F.max(F.struct("size", "component")).alias("main"), F.sum("limits").alias("limits"),
                               F.bit_xor("members").alias("members"))
         .groupBy("size", "members").agg(F.max_by(F.struct("*"), F.struct("limits", "route")).alias("of"))
-        .select("of.*").where("components > 1 and size > 2 and late < size")
+        .select("of.*").where("late < size")
         .select("route", F.col("main.component").alias("main"), F.expr("late > main.size").alias("mostly_late")))
     # Neither two sets with limits below their own sizes can be linked, nor do two of one group need to
     # meet: the larger of these parts of a route is the major one.
