@@ -313,11 +313,12 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     .join(profiles.select("node", "counts"), "node").dropDuplicates(["node"]), "shingle-counts")
 
     def texts_of(wanted: DataFrame) -> DataFrame:
-        return texts.join(wanted.join(nodes.withColumnRenamed("node", "b"), "b"), "id").select("b", "text")
+        ids = stored(wanted.join(nodes.withColumnRenamed("node", "b"), "b"), "wanted-texts")
+        return texts.join(ids, "id").select("b", "text")
 
     tested = met.where("first_size <= largest and size <= first_largest").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(verified(bounded(tested, points, percent), texts_of, percent), "similar-pairs")
-    groups = connected_components(links)
+    groups = stored(connected_components(links), "first-groups")  # of known size, so that the large side need not be shuffled
 
     # Routes on which three sets or more met, of different groups (two were compared above).  Of those
     # with the same members the first in the order of all shingles counts, which has the highest limits.
@@ -325,8 +326,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     for name in ("node", "first"):
         members = members.join(groups.toDF(name, f"{name}_group"), name, "left").withColumn(
             f"{name}_group", F.coalesce(f"{name}_group", name))
-    crossings = members.groupBy("route").agg(F.count("*").alias("later"), F.bool_or(
-        F.expr("node_group != first_group")).alias("mixed")).where("later > 1 and mixed").select("route")
+    crossings = stored(members.groupBy("route").agg(F.count("*").alias("later"), F.bool_or(
+        F.expr("node_group != first_group")).alias("mixed")).where("later > 1 and mixed").select("route"), "crossings")
     members = members.join(crossings, "route", "left_semi")
     columns = ["route", "node", "size", "largest", "component"]
     rows = stored(members.select("route", "node", "size", "largest", "node_group").toDF(*columns).union(
