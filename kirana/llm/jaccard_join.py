@@ -16,6 +16,7 @@ groups.  Pairs inside a group are never enumerated, as they cannot change it.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -49,12 +50,14 @@ def _point(shingles: np.ndarray) -> bytes:
     """Counts per group; larger sets have more groups, a power of two, so that the bound stays sharp."""
     groups = max(LEAST_COUNT_GROUPS, 1 << len(shingles).bit_length())
     counts = np.bincount(((shingles >> np.uint64(20)) & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
-    return b"1" + counts.astype("u1").tobytes() if counts.max() < 256 else b"4" + counts.astype("<u4").tobytes()
+    width, kind = (b"1", "u1") if counts.max() < 256 else (b"4", "<u4")
+    packer = zlib.compressobj(1, strategy=zlib.Z_HUFFMAN_ONLY)  # most counts are 0, 1 or 2: about two bits each
+    return width + packer.compress(counts.astype(kind).tobytes()) + packer.flush()
 
 
 def _counts(point: bytes, groups: int | None = None) -> np.ndarray:
     """The counts of a point, added up to fewer ``groups`` if asked for."""
-    counts = np.frombuffer(point, "u1" if point[:1] == b"1" else "<u4", offset=1)
+    counts = np.frombuffer(zlib.decompress(memoryview(point)[1:]), "u1" if point[:1] == b"1" else "<u4")
     return counts if groups in (None, len(counts)) else counts.reshape(-1, groups).sum(axis=0)
 
 
@@ -246,10 +249,9 @@ def _tree_pairs(percent: int):
             node, group, side, largest = (tile.column(name).to_numpy() for name in ("node", "component", "side", "largest"))
             points = tile.column("counts").to_pylist()
             groups = min(len(_counts(point)) for point in points)
-            most = max(int(_counts(point, groups).max()) for point in points)
-            counts = np.empty((len(points), groups), np.min_scalar_type(most))
-            for row, point in enumerate(points):
-                counts[row] = _counts(point, groups)
+            counts = [_counts(point, groups) for point in points]
+            width = np.min_scalar_type(max(int(count.max()) for count in counts))
+            counts = np.stack([count.astype(width) for count in counts])
             sizes = counts.sum(axis=1, dtype=np.int64)
             rows = np.arange(len(node))
             inside = tile.column("first")[0].as_py() == tile.column("second")[0].as_py()
