@@ -226,7 +226,7 @@ class CountTree:
             self.counts, self.sizes, self.largest = own, sizes[rows], largest[rows]
 
     def meet(self, other: CountTree, percent: int) -> Iterator[np.ndarray]:
-        """Pairs of rows whose limits and whose bounded overlap allow a link."""
+        """Pairs of rows whose limits and whose bounded overlap allow a link, with that bound in thousandths of both sizes."""
         if (self.limit < other.least or other.limit < self.least or
                 np.minimum(self.most, other.most).sum(dtype=np.int64) < needed_overlap(self.least, other.least, percent)):
             return
@@ -240,7 +240,8 @@ class CountTree:
             a, b = np.nonzero((self.largest[:, None] >= other.sizes) & (self.sizes[:, None] <= other.largest))
             overlap = np.minimum(self.counts[a], other.counts[b]).sum(axis=1, dtype=np.int64)
             enough = overlap >= needed_overlap(self.sizes[a], other.sizes[b], percent)
-            yield np.stack([self.rows[a[enough]], other.rows[b[enough]]])
+            a, b, overlap = a[enough], b[enough], overlap[enough]
+            yield np.stack([self.rows[a], other.rows[b], 1000 * overlap // (self.sizes[a] + other.sizes[b])])
 
 
 def _tree_pairs(percent: int):
@@ -259,10 +260,10 @@ def _tree_pairs(percent: int):
             if not all(map(len, sides)):
                 continue
             trees = [CountTree(counts, sizes, largest, part) for part in sides]
-            for a, b in trees[0].meet(trees[1], percent):
+            for a, b, bound in trees[0].meet(trees[1], percent):
                 across = group[a] != group[b]
                 low, high = np.minimum(node[a], node[b])[across], np.maximum(node[a], node[b])[across]
-                yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high), pa.array(bound[across])], ["a", "b", "bound"])
     return run
 
 
@@ -350,8 +351,18 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                .select("route", "node", "largest", "component", "minor"))
     meeting = (tiled(crossed, "route", "node", "minor").join(points, "node")
                .repartition("route", "first", "second").sortWithinPartitions("route", "first", "second"))
-    pairs = meeting.mapInArrow(_tree_pairs(percent), "a long, b long").distinct().join(tested, ["a", "b"], "left_anti")
-    links = links.union(stored(verified(bounded(pairs, points, percent), texts_of, percent), "similar-pairs"))
+    pairs = stored(meeting.mapInArrow(_tree_pairs(percent), "a long, b long, bound long").groupBy("a", "b")
+                   .agg(F.max("bound").alias("bound")).join(tested, ["a", "b"], "left_anti"), "tree-pairs")
+    # The likeliest partner of every set comes first; of the other pairs only those count that would still join two groups.
+    nearest = stored(pairs.groupBy("b").agg(F.max_by("a", F.struct("bound", "a")).alias("a")).select("a", "b").union(
+        pairs.groupBy("a").agg(F.max_by("b", F.struct("bound", "b")).alias("b"))).distinct(), "nearest-pairs")
+    links = links.union(stored(verified(bounded(nearest, points, percent), texts_of, percent), "similar-pairs"))
+    groups = stored(connected_components(links), "nearest-groups")
+    others = pairs.select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    for name in ("a", "b"):
+        others = others.join(groups.toDF(name, f"{name}_group"), name, "left")
+    others = others.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
+    links = links.union(stored(verified(bounded(others, points, percent), texts_of, percent), "similar-pairs"))
 
     groups = stored(connected_components(links), "similar-groups")
     named = groups.join(nodes.withColumnRenamed("id", "smallest"), groups["id"] == nodes["node"]).groupBy("component").agg(
