@@ -17,6 +17,7 @@ from kirana.operators.positions import exact_median
 from kirana.operators.sketches import approx_median
 from kirana.schemas import CATALOGUE
 from kirana.session import new_run_dir
+from kirana.sources.versions import new_version, publish
 from kirana.sources.csv import PANDAS_MISSING_TOKENS, blank_tokens_to_null, infer_types, read_csv, write_csv
 from kirana.sources.tables import load_table
 
@@ -288,21 +289,26 @@ def approx_median_rating(spark: SparkSession, source: str, rank_error: float = 0
     return approx_median(_catalogue(spark, source), "rating", rank_error, alias="approx_median_rating")
 
 
+def _published_csv(spark: SparkSession, source: str, root: str) -> str:
+    version = new_version(root)
+    write_csv(_catalogue(spark, source), f"{version}/catalogue_csv")
+    publish(spark, version)
+    return f"{version}/catalogue_csv"
+
+
 def catalogue_csv_roundtrip(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """Write the catalogue as a headed CSV file set and read it back with the declared schema.
 
     Text survives exactly; as for a notebook-style reader, empty text and the missing-value tokens
     read back as NULL.
     """
-    path = f"{out_dir or new_run_dir(spark, 'catalogue_csv')}/catalogue_csv"
-    write_csv(_catalogue(spark, source), path, mode="errorifexists")
+    path = _published_csv(spark, source, out_dir or new_run_dir(spark, "catalogue_csv"))
     return blank_tokens_to_null(read_csv(spark, path, schema=CATALOGUE))
 
 
 def csv_read_inferred(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """Write the catalogue as CSV, then read it with no schema: tokens become NULL, types are inferred."""
-    path = f"{out_dir or new_run_dir(spark, 'catalogue_csv_inferred')}/catalogue_csv"
-    write_csv(_catalogue(spark, source), path, mode="errorifexists")
+    path = _published_csv(spark, source, out_dir or new_run_dir(spark, "catalogue_csv_inferred"))
     return infer_types(blank_tokens_to_null(read_csv(spark, path), PANDAS_MISSING_TOKENS))
 
 

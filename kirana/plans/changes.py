@@ -14,6 +14,7 @@ from kirana.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from kirana.session import new_run_dir
 from kirana.sources.layout import read_layout, write_layout
 from kirana.sources.tables import load_table, read_version, read_written, table_path, write_table
+from kirana.sources.versions import new_version, publish
 
 # Defaults declared by the order tables, by column.
 DECLARED_DEFAULTS = {"status": "Pending", "is_premium": False, "stock_qty": 0, "discount_pct": 0}
@@ -114,16 +115,18 @@ FROM (SELECT DISTINCT * FROM shop_orders) o LEFT JOIN latest l ON o.order_id = l
 
 def write_orders_layout(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """The orders table written partitioned by status and sorted by order date, read back."""
-    path = f"{out_dir or new_run_dir(spark, 'orders_layout')}/shop_orders"
-    write_layout(load_table(spark, source, "shop_orders"), path, ["status"], ["order_date"])
-    return read_layout(spark, path, ORDERS.schema, ["status"])
+    version = new_version(out_dir or new_run_dir(spark, "orders_layout"))
+    write_layout(load_table(spark, source, "shop_orders"), f"{version}/shop_orders", ["status"], ["order_date"])
+    publish(spark, version)
+    return read_layout(spark, f"{version}/shop_orders", ORDERS.schema, ["status"])
 
 
 def write_customers_layout(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """The customers table written partitioned by state and sorted by city, read back."""
-    path = f"{out_dir or new_run_dir(spark, 'customers_layout')}/shop_customers"
-    write_layout(load_table(spark, source, "shop_customers"), path, ["state"], ["city"])
-    return read_layout(spark, path, CUSTOMERS.schema, ["state"])
+    version = new_version(out_dir or new_run_dir(spark, "customers_layout"))
+    write_layout(load_table(spark, source, "shop_customers"), f"{version}/shop_customers", ["state"], ["city"])
+    publish(spark, version)
+    return read_layout(spark, f"{version}/shop_customers", CUSTOMERS.schema, ["state"])
 
 
 WRITE_ORDERS_LAYOUT_SQL = "SELECT * FROM shop_orders"

@@ -25,6 +25,10 @@ from kirana.schemas import CATALOGUE, ORDER_TABLES, TableSpec
 from kirana.session import new_run_dir
 from kirana.sources.csv import read_csv, write_csv
 from kirana.sources.tables import load_table, read_written, table_path, write_table
+from kirana.sources.versions import new_version, publish
+
+# Rows of one CSV file of the cleaned catalogue: values may span lines, so one task reads a whole file.
+ROWS_PER_CSV_FILE = 250_000
 
 CLEANED_CATALOGUE = T.StructType(CATALOGUE.fields + [
     T.StructField("price", T.DoubleType()), T.StructField("quantity", T.LongType()),
@@ -43,8 +47,8 @@ class CleaningReport:
 
 
 def clean_catalogue_job(spark: SparkSession, input_path: str, output_dir: str,
-                        threshold: float = 4.0) -> tuple[DataFrame, CleaningReport]:
-    """Clean the catalogue at ``input_path`` and write it as a headed CSV in file order.
+                        threshold: float = 4.0, rows_per_file: int = ROWS_PER_CSV_FILE) -> tuple[DataFrame, CleaningReport]:
+    """Clean the catalogue at ``input_path`` and publish it as headed CSV files in file order.
 
     Passes over the input: the exact median (two small aggregates), one aggregate for every report
     figure, and the cleaning itself.  The report aggregate groups by product first, so the duplicate
@@ -75,10 +79,14 @@ def clean_catalogue_job(spark: SparkSession, input_path: str, output_dir: str,
         high_rated=int(totals["high"] or 0),
         duplicates=int((totals["rows"] or 0) - (totals["keys"] or 0)),
         zero_prices=int(totals["zero"] or 0))
-    cleaned = cleaning.clean_catalogue(raw, median).orderBy("line_no")
-    write_csv(cleaned.select(*CLEANED_CATALOGUE.names), f"{output_dir}/cleaned_catalogue")
-    _write_report(spark, report, f"{output_dir}/cleaning_report")
-    return read_csv(spark, f"{output_dir}/cleaned_catalogue", schema=CLEANED_CATALOGUE), report
+    files = max(1, -(-totals["keys"] // rows_per_file))
+    cleaned = (cleaning.clean_catalogue(raw, median).select(*CLEANED_CATALOGUE.names)
+               .repartitionByRange(files, "line_no").sortWithinPartitions("line_no"))
+    version = new_version(output_dir)
+    write_csv(cleaned, f"{version}/cleaned_catalogue")
+    _write_report(spark, report, f"{version}/cleaning_report")
+    publish(spark, version)
+    return read_csv(spark, f"{version}/cleaned_catalogue", schema=CLEANED_CATALOGUE), report
 
 
 def _missing(c: Column, dtype: T.DataType) -> Column:
@@ -204,22 +212,24 @@ def place_orders_job(spark: SparkSession, source: str, batch_id: int, output_dir
 
     Only when the batch breaks no rule are its orders and lines written, as folders appended to the
     stored orders and lines tables (which are never copied), together with the product table with
-    reduced stock; otherwise nothing is written and the existing tables stay as they are.
+    reduced stock.  The three are published as one version; a refused batch publishes nothing.
     """
     t = {n: load_table(spark, source, n) for n in ORDER_TABLES}
     batch_orders = load_table(spark, source, "incoming_orders").where(F.col("batch_id") == batch_id)
     batch_items = load_table(spark, source, "incoming_items").where(F.col("batch_id") == batch_id)
     violations = chg.batch_violations(batch_orders, batch_items, t["shop_customers"], t["shop_orders"],
                                       t["order_items"], t["shop_products"])
-    write_table(violations, f"{output_dir}/violations")
-    found = read_written(spark, f"{output_dir}/violations",
+    version = new_version(output_dir)
+    write_table(violations, f"{version}/violations")
+    found = read_written(spark, f"{version}/violations",
                          T.StructType([T.StructField("entity", T.StringType()), T.StructField("id", T.LongType()),
                                        T.StructField("rule", T.StringType())]))
     if found.limit(1).count() == 0:
         new_orders, new_items = chg.batch_additions(batch_orders, batch_items)
-        write_table(new_orders, f"{output_dir}/appended/shop_orders")
-        write_table(new_items, f"{output_dir}/appended/order_items")
-        write_table(chg.reduce_stock(t["shop_products"], batch_items.distinct()), f"{output_dir}/tables/shop_products")
+        write_table(new_orders, f"{version}/appended/shop_orders")
+        write_table(new_items, f"{version}/appended/order_items")
+        write_table(chg.reduce_stock(t["shop_products"], batch_items.distinct()), f"{version}/tables/shop_products")
+        publish(spark, version)
     return found
 
 

@@ -35,6 +35,7 @@ from kirana.operators.integrity import failed_rules, flag_membership
 from kirana.schemas import ORDER_STATUSES
 from kirana.session import new_run_dir
 from kirana.sources.tables import load_table, read_written, write_table
+from kirana.sources.versions import new_version, publish
 
 ACCEPTED, REFUSED, OPEN = "accepted", "refused", "open"
 
@@ -58,15 +59,16 @@ class _Inputs:
         self.products = load_table(spark, source, "shop_products")
         self.orders = load_table(spark, source, "shop_orders")
         self.items = load_table(spark, source, "order_items")
-        self.batch_orders = chg.with_default_status(load_table(spark, source, "incoming_orders").distinct())
-        self.batch_items = load_table(spark, source, "incoming_items").distinct()
-        bo = flag_membership(self.batch_orders, "order_id", self.orders.select("order_id"), "_stored")
-        bi = flag_membership(self.batch_items, "item_id", self.items.select("item_id"), "_stored")
-        own_orders = self.batch_orders.select("batch_id", "order_id", F.lit(True).alias("_own")).distinct()
+        bo = chg.with_default_status(load_table(spark, source, "incoming_orders").distinct())
+        bo = self._stage(flag_membership(bo, "order_id", self.orders.select("order_id"), "_stored"), "batch_orders")
+        bi = load_table(spark, source, "incoming_items").distinct()
+        bi = flag_membership(bi, "item_id", self.items.select("item_id"), "_stored")
+        own_orders = bo.select("batch_id", "order_id", F.lit(True).alias("_own")).distinct()
         bi = (bi.join(own_orders, ["batch_id", "order_id"], "left")
               .withColumn("_own", F.coalesce("_own", F.lit(False))))
         bi = flag_membership(bi, "order_id", self.orders.select("order_id"), "_order_stored")
-        bo, bi = self._stage(bo, "batch_orders"), self._stage(bi, "batch_items")
+        bi = self._stage(bi, "batch_items")
+        self.batch_orders, self.batch_items = bo, bi
         self.static = self._stage(self._static_violations(bo, bi), "static_violations")
         # The keys a batch shares with other batches, in one table:
         #   order -- an order id the batch adds that the stored tables do not hold,
@@ -234,9 +236,10 @@ def _publish(spark: SparkSession, inp: _Inputs, decisions: DataFrame, output_dir
     accepted = decisions.where(F.col("decision") == ACCEPTED).select("batch_id")
     new_orders = inp.batch_orders.join(accepted, "batch_id", "left_semi")
     new_items = inp.batch_items.join(accepted, "batch_id", "left_semi")
-    write_table(chg.as_order_rows(new_orders), f"{output_dir}/appended/shop_orders")
-    write_table(chg.as_item_rows(new_items), f"{output_dir}/appended/order_items")
-    write_table(chg.reduce_stock(inp.products, new_items), f"{output_dir}/tables/shop_products")
+    version = new_version(output_dir)
+    write_table(chg.as_order_rows(new_orders), f"{version}/appended/shop_orders")
+    write_table(chg.as_item_rows(new_items), f"{version}/appended/order_items")
+    write_table(chg.reduce_stock(inp.products, new_items), f"{version}/tables/shop_products")
 
     final = decisions
     of = _first_batches(inp.new_orders, "order_id", final)
@@ -265,8 +268,9 @@ def _publish(spark: SparkSession, inp: _Inputs, decisions: DataFrame, output_dir
                         F.coalesce("orders_added", F.lit(0)).cast("bigint").alias("orders_added"),
                         F.coalesce("lines_added", F.lit(0)).cast("bigint").alias("lines_added"),
                         F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
-    write_table(outcomes, f"{output_dir}/outcomes")
-    return read_written(spark, f"{output_dir}/outcomes", OUTCOMES)
+    write_table(outcomes, f"{version}/outcomes")
+    publish(spark, version)
+    return read_written(spark, f"{version}/outcomes", OUTCOMES)
 
 
 def replay_order_batches(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:

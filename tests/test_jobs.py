@@ -10,6 +10,7 @@ from kirana.plans import jobs
 from kirana.plans.replay import replay_order_batches
 from kirana.schemas import ORDERS
 from kirana.sources.tables import load_table, read_version, table_path
+from kirana.sources.versions import current_version
 
 
 def test_place_orders_all_or_nothing(spark, sf0001, tmp_path):
@@ -19,13 +20,14 @@ def test_place_orders_all_or_nothing(spark, sf0001, tmp_path):
     bad_dir = str(tmp_path / "bad")
     violations = jobs.place_orders_job(spark, sf0001, refused, bad_dir).collect()
     assert violations
-    assert not os.path.exists(f"{bad_dir}/appended") and not os.path.exists(f"{bad_dir}/tables")
+    assert current_version(spark, bad_dir) is None
     good_dir = str(tmp_path / "good")
     if not jobs.place_orders_job(spark, sf0001, first, good_dir).collect():
-        new = read_version(spark, ORDERS.schema, table_path(sf0001, "shop_orders"), f"{good_dir}/appended/shop_orders")
+        applied = current_version(spark, good_dir)
+        new = read_version(spark, ORDERS.schema, table_path(sf0001, "shop_orders"), f"{applied}/appended/shop_orders")
         added = load_table(spark, sf0001, "incoming_orders").where(F.col("batch_id") == first)
         assert new.count() == load_table(spark, sf0001, "shop_orders").count() + added.distinct().count()
-        assert os.path.exists(f"{good_dir}/tables/shop_products")
+        assert os.path.exists(f"{applied}/tables/shop_products")
 
 
 def test_loading_writes_children_against_accepted_parents(spark, sf0001, tmp_path):
