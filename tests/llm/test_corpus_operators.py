@@ -62,6 +62,18 @@ def test_repeated_passage_is_found_and_cut(spark):
     assert left[10] == others[2] + "\n" + others[3] and left[8] == texts[8] and left[1] is None
 
 
+def test_exact_repeats_are_found_among_variants_of_one_passage(spark):
+    """Made-up texts: 60-word passages that share 40 words, each held by several documents in mixed order."""
+    common, *ends = _texts(11, 41, 40)
+    variants = [common + " " + " ".join(end.split()[:20]) for end in ends]
+    order = [*range(40), *random.Random(12).choices(range(40), k=160)]
+    around = _texts(13, len(order), 30)
+    docs = _frame(spark, [f"{text} {variants[v]}" for text, v in zip(around, order)])
+    met = {(r.doc_id, r.source_doc_id) for r in repeated_passages.repeated_passages(docs).collect()
+           if r.n_words >= 60}
+    assert met >= {(doc, order.index(v)) for doc, v in enumerate(order) if order.index(v) < doc}
+
+
 def test_similar_vectors_match_brute_force(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(30, 16))
