@@ -88,6 +88,22 @@ def test_similar_vectors_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(100, 106))
 
 
+def test_similar_vectors_are_found_within_a_dense_topic(spark):
+    """Pairs at a cosine just above 0.9 among vectors whose cosine is about 0.5; the window is small, as in a large table."""
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(2000, 64)) + draw.normal(size=64)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = draw.normal(size=(200, 64))
+    aside -= (aside * vectors[:200]).sum(axis=1, keepdims=True) * vectors[:200]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate([vectors, 0.905 * vectors[:200] + np.sqrt(1 - 0.905 ** 2) * aside])
+    links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = {r.vec_id: r.n_links for r in vector_dedup.similar_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), window=2).collect()}
+    assert links.sum() >= 400 and sum(got.values()) >= 0.99 * links.sum()
+
+
 @needs_tokenizers
 def test_prefix_encoder_equals_rank_merging():
     import tiktoken
