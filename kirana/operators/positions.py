@@ -8,6 +8,7 @@ table of per-bucket totals whose size is the bucket count, not the data size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -51,8 +52,8 @@ def _bucket_count(df: DataFrame, rows: int, buckets: int | None) -> int:
 
 
 def global_index(df: DataFrame, order_col: str, index_col: str = "row_index",
-                 buckets: int | None = None) -> DataFrame:
-    """Add a gap-free 0-based index in ascending ``order_col`` order (``order_col`` unique, not NULL).
+                 buckets: int | None = None, then_by: Sequence[str] = ()) -> DataFrame:
+    """Add a gap-free 0-based index in ascending ``order_col`` order (``order_col`` not NULL, ties by ``then_by``).
 
     Rows are numbered inside quantile buckets in parallel; each bucket's start offset comes from the
     per-bucket row counts, a table with one row per bucket.  The input is checkpointed first, since
@@ -65,7 +66,7 @@ def global_index(df: DataFrame, order_col: str, index_col: str = "row_index",
     totals = [(r["_bucket"], r["n"]) for r in bucketed.groupBy("_bucket").agg(F.count("*").alias("n")).collect()]
     if not totals:
         return df.withColumn(index_col, F.lit(None).cast("bigint"))
-    w = Window.partitionBy("_bucket").orderBy(order_col)
+    w = Window.partitionBy("_bucket").orderBy(order_col, *then_by)
     return (bucketed.join(_offsets(df.sparkSession, totals), "_bucket")
             .withColumn(index_col, (F.row_number().over(w) - 1 + F.col("_offset")).cast("bigint"))
             .drop("_bucket", "_offset"))
