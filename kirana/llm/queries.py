@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm import byte_bpe, jaccard_join, language, packing, quality_model, quality_rules, repeated_passages, token_shards, vector_dedup
+from kirana.llm import byte_bpe, importance, jaccard_join, language, packing, quality_model, quality_rules, repeated_passages, secrets, token_shards, vector_dedup
 from kirana.session import new_run_dir
 
 
@@ -95,3 +95,33 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of a document that an earlier document holds too."""
     return repeated_passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in each document; ``source`` is the owner and each document a repository of its own."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    fixed = F.filter("spans", lambda span: span["kind"] != "keylike")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def number(condition):
+        return F.size(F.filter("spans", condition)).cast("long")
+
+    def of_kind(kind):
+        return number(lambda span: span["kind"] == kind).alias(f"n_{kind}")
+
+    return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
+                        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+                        number(lambda span: span["owners"] == 1).alias("n_of_one_owner"),
+                        number(lambda span: span["owners"] > 1).alias("n_copied"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Five of a hundred documents of 20 words or more, drawn for their likeness to the benchmark's texts."""
+    docs = _table(spark, folder, "documents")
+    gains = importance.bucket_gains(importance.bucket_counts(docs),
+                                    importance.bucket_counts(_table(spark, folder, "benchmark")))
+    scored = importance.with_noise(importance.weigh_texts(docs, gains), seed=42)
+    drawn = importance.draw_sample(scored, percent=5, least_words=20)
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
