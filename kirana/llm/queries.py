@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm import byte_bpe, importance, jaccard_join, language, packing, quality_model, quality_rules, repeated_passages, secrets, token_shards, vector_dedup
+from kirana.llm import alignment, byte_bpe, importance, jaccard_join, language, packing, quality_model, quality_rules, repeated_passages, secrets, token_shards, vector_dedup
+from kirana.llm.grouping import stored
 from kirana.session import new_run_dir
 
 
@@ -125,3 +126,16 @@ def target_sample(spark: SparkSession, folder: str) -> DataFrame:
     scored = importance.with_noise(importance.weigh_texts(docs, gains), seed=42)
     drawn = importance.draw_sample(scored, percent=5, least_words=20)
     return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links are in the corpus."""
+    models = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(models, "byte_bpe_50k.json"), encoding="utf-8") as vocabulary:
+        tokenizer_json = vocabulary.read()
+    with open(os.path.join(models, "piece_bpe_32k.model"), "rb") as model:
+        aligned = alignment.align_tokens(_table(spark, folder, "documents"), tokenizer_json, model.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    rated = alignment.rate_links(stored(aligned.select("id", "n_a", "n_b", "links", "block", digest), "aligned-tokens"))
+    return rated.select(F.col("id").alias("doc_id"), "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best",
+                        "count_sum", "groups_sha256")
