@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,7 +29,7 @@ from kirana.llm.textarrays import slices
 
 REMEMBERED_WORDS = 200_000
 BLOCK_LINKS = 4_000_000
-_PART_CHARACTERS = 1 << 20
+LEARNED_AT_ONCE = 10_000
 _word_gap = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -44,18 +43,17 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + n): byte for n, byte in enumerate(others)}
 
 
-def span_ends(spans: list[tuple[int, int]], decoded: list[bytes]) -> list[int]:
-    """The byte at which each token ends, from byte ``spans`` that reach whole characters.
+def span_ends(starts: np.ndarray, stops: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The byte at which each token ends, from the byte spans of the characters that it touches and its own size.
 
-    A span's end is exact unless the next token starts within it: then both share a character, and the token's own
-    bytes tell how far it reaches.
+    A span's end is exact unless the next token starts before it: then both hold bytes of one character, and the
+    tokens' sizes since the last exact end tell how far each reaches.
     """
-    ends, end = [], 0
-    for place, ((_, stop), token) in enumerate(zip(spans, decoded)):
-        shared = place + 1 < len(spans) and spans[place + 1][0] < stop
-        end = end + len(token) if shared else stop
-        ends.append(end)
-    return ends
+    exact = np.append(starts[1:] >= stops[:-1], True)
+    written = np.cumsum(sizes)
+    last = np.maximum.accumulate(np.where(exact, np.arange(len(exact)), -1))
+    since = np.where(last >= 0, written - written[last], written)
+    return np.where(last >= 0, stops[last], 0) + since
 
 
 class TokenAligner:
@@ -70,62 +68,77 @@ class TokenAligner:
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         alphabet = byte_level_alphabet()
-        self.first_bytes = {i: bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
-                            for token, i in self.first.get_vocab().items()}
+        vocabulary = self.first.get_vocab()
+        self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, number in vocabulary.items():
+            self.first_bytes[number] = bytes(alphabet[c] for c in token) if set(token) <= alphabet.keys() else token.encode()
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
                              for i, piece in enumerate(pieces)]
         # Cutting a text at its blanks needs a vocabulary without pieces that reach beyond one.
         self.by_words = not any(b" " in piece.lstrip(b" ") for piece in self.second_bytes)
+        # Each id as text, followed by what stands behind it within a group and at the end of one.
+        self.names = [f"{i}{mark}" for i in range(len(self.first_bytes)) for mark in ",|"] + [
+            f"{i}{mark}" for i in range(len(self.second_bytes)) for mark in ",;"]
         self.known = {}
 
-    def _word(self, word: str, first, second) -> tuple | None:
-        """(tokens of A, tokens of B, groups, links) of a blank and ``word``; None if a model changes the text."""
-        data = b" " + word.encode()
-        decoded = [self.first_bytes[i] for i in first.ids]
-        pieces = [(piece.id, piece.begin, piece.end) for piece in second.pieces]
-        other = [self.second_bytes[i] for i, _, _ in pieces]
-        if b"".join(decoded) != data or b"".join(other) != data:
-            return None
-        spans = first.offsets
-        if len(data) != len(word) + 1:  # from characters to bytes
-            at = [0, *np.cumsum([len(c.encode()) for c in " " + word]).tolist()]
-            spans = [(at[start], at[stop]) for start, stop in spans]
-        # B's spans leave out the blank that it puts before the text.
-        ends = span_ends(spans, decoded), span_ends([(start + 1, stop + 1) for _, start, stop in pieces], other)
-        cuts = sorted(set(ends[0]) & set(ends[1]))
-        groups, links, a, b = [], [], 0, 0
-        for cut in cuts:
-            next_a, next_b = ends[0].index(cut, a) + 1, ends[1].index(cut, b) + 1
-            groups.append(",".join(map(str, first.ids[a:next_a])) + "|" + ",".join(str(i) for i, _, _ in pieces[b:next_b]))
-            links.append(first.ids[next_a - 1] << 16 | pieces[next_b - 1][0])
-            a, b = next_a, next_b
-        return len(decoded), len(pieces), ";".join(groups), struct.pack(f"<{len(links)}I", *links)
-
-    def align(self, text: str) -> tuple[int, int, str, bytes]:
-        """(tokens of A, tokens of B, groups, links) of a blank and ``text``; nothing if a model changes the text."""
-        found, start = [], 0
-        while start < len(text):
-            gap = _word_gap.search(text, start + _PART_CHARACTERS) if self.by_words else None
-            stop = gap.start() if gap else len(text)
-            words = _word_gap.split(text[start:stop]) if self.by_words else [text]
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            new = list({word for word in words if word not in self.known})
-            if new:
-                encoded = zip(new, self.first.encode_batch([" " + word for word in new], add_special_tokens=False),
-                              self.second.encode(new, return_type="proto", num_threads=1))
-                self.known.update((word, self._word(word, a, b)) for word, a, b in encoded)
+    def _learn(self, words: list[str]) -> None:
+        """Remember (tokens of A, tokens of B, groups, links) of a blank and each word; None if a model changes it."""
+        text = " " + " ".join(words)
+        data = text.encode()
+        first = self.first.encode(text, add_special_tokens=False)
+        second = self.second.encode(text[1:], return_type="offset_mapping")
+        a, b = np.array(first.ids), np.array(second["ids"])
+        decoded = [self.first_bytes[i] for i in first.ids], [self.second_bytes[i] for i in second["ids"]]
+        if b"".join(decoded[0]) != data or b"".join(decoded[1]) != data:
+            if len(words) == 1:
+                self.known[words[0]] = None
+            else:
+                self._learn(words[:len(words) // 2])
+                self._learn(words[len(words) // 2:])
+            return
+        code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        sizes = 1 + (code_points > 0x7F) + (code_points > 0x7FF) + (code_points > 0xFFFF)
+        at = np.append(0, np.cumsum(sizes))  # the byte at which each character starts
+        spans = np.array(first.offsets), np.array(second["offsets"]) + 1  # B does not count the blank before the text
+        ends = [span_ends(at[span[:, 0]], at[span[:, 1]], np.fromiter(map(len, tokens), np.int64, len(tokens)))
+                for span, tokens in zip(spans, decoded)]
+
+        cuts, a_last, b_last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        a_marks, b_marks = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_marks[a_last] = b_marks[b_last] = 1
+        # A group's tokens of A come before those of B, so each token moves behind the others' earlier groups.
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.append(0, b_last + 1)[np.cumsum(a_marks) - a_marks]] = 2 * a + a_marks
+        order[np.arange(len(b)) + (a_last + 1)[np.cumsum(b_marks) - b_marks]] = 2 * (b + len(self.first_bytes)) + b_marks
+        names = [self.names[i] for i in order.tolist()]
+        links = (a[a_last] << 16 | b[b_last]).astype("<u4").tobytes()
+
+        stops = np.searchsorted(cuts, np.cumsum([len(word.encode()) + 1 for word in words])) + 1  # groups up to each word's end
+        tokens = [np.diff(last[stops - 1] + 1, prepend=0).tolist() for last in (a_last, b_last)]
+        start = link = 0
+        for word, in_a, in_b, stop in zip(words, *tokens, stops.tolist()):
+            self.known[word] = in_a, in_b, "".join(names[start:start + in_a + in_b]), links[4 * link:4 * stop]
+            start, link = start + in_a + in_b, stop
+
+    def align(self, texts: list[str]) -> list[tuple[int, int, str, bytes]]:
+        """(tokens of A, tokens of B, groups, links) of a blank and each text; nothing if a model changes the text."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        split = [(_word_gap.split(text) if self.by_words else [text]) if text else [] for text in texts]
+        new = list({word for words in split for word in words if word not in self.known})
+        step = LEARNED_AT_ONCE if self.by_words else 1
+        for start in range(0, len(new), step):
+            self._learn(new[start:start + step])
+        found = []
+        for words in split:
             parts = [self.known[word] for word in words]
-            if None in parts:
-                return 0, 0, "", b""
-            a, b, groups, links = zip(*parts)
-            found.append((sum(a), sum(b), ";".join(groups), b"".join(links)))
-            start = stop + 1
-        if not found:
-            return 0, 0, "", b""
-        a, b, groups, links = zip(*found)
-        return sum(a), sum(b), ";".join(groups), b"".join(links)
+            if not parts or None in parts:
+                found.append((0, 0, "", b""))
+            else:
+                a, b, groups, links = zip(*parts)
+                found.append((sum(a), sum(b), "".join(groups)[:-1], b"".join(links)))
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -146,11 +159,10 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes, id_co
         aligner, context = _aligner(tokenizer_json, piece_model), TaskContext.get()
         block, held = context.partitionId() << 32, 0
         for batch in slices(batches, "text"):
-            rows = [aligner.align(text or "") for text in batch.column(1).to_pylist()]
-            a, b, groups, links = zip(*rows)
+            a, b, groups, links = zip(*aligner.align(batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(groups, pa.string()),
-                 pa.array(links, pa.binary()), pa.array([block] * len(rows), pa.int64())],
+                 pa.array(links, pa.binary()), pa.array([block] * len(a), pa.int64())],
                 ["id", "n_a", "n_b", "groups", "links", "block"])
             held += sum(map(len, links)) // 4
             if held >= BLOCK_LINKS:
