@@ -14,10 +14,10 @@ import inspect
 import sys
 
 from kirana import streaming
-from kirana.plans import catalogue, changes, feeds, integrity, jobs, orders, replay, sheet
+from kirana.plans import accounts, catalogue, changes, feeds, integrity, jobs, orders, replay, sheet, stock
 from kirana.session import build_session, new_run_dir
 
-MODULES = (orders, catalogue, integrity, changes, sheet, feeds, jobs, replay, streaming)
+MODULES = (orders, catalogue, integrity, changes, sheet, feeds, jobs, replay, accounts, stock, streaming)
 
 
 def available_jobs() -> dict:

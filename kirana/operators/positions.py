@@ -107,6 +107,13 @@ is present.  Values are first counted per distinct value (a map-side combined ag
     return (values[0] + values[-1]) / 2.0
 
 
+def exact_ranks(df: DataFrame, col: str, ranks: list[int]) -> list[float]:
+    """The values of ``col`` (not NULL) at 0-based ``ranks`` in ascending order, as doubles."""
+    checkpoint_root(df.sparkSession)
+    counts = df.groupBy(F.col(col).cast("double").alias("v")).agg(F.count("*").alias("n")).checkpoint()
+    return _rank_values(counts, "v", ranks)
+
+
 def consecutive_pair_counts(df: DataFrame, group_col: str, order_cols: list[str], value_col: str,
                             blocks: int | None = None) -> DataFrame:
     """Count (previous value, value) pairs of consecutive rows per group, in ``order_cols`` order.
@@ -138,3 +145,27 @@ def consecutive_pair_counts(df: DataFrame, group_col: str, order_cols: list[str]
                         F.lit(1).cast("bigint").alias("n")))
     return (inner.unionByName(stitched).groupBy("from_value", "to_value")
             .agg(F.sum("n").cast("bigint").alias("transitions")))
+
+
+def running_sum(df: DataFrame, group_col: str, order_cols: list[str], value_col: str, sum_col: str,
+                blocks: int | None = None) -> DataFrame:
+    """``df`` with ``sum_col``: the sum of ``value_col`` over the group's rows so far, in ``order_cols`` order.
+
+    A window over the whole group would put one very large group in a single task.  The rows are
+    range-partitioned on (group, order) instead and summed within each block; the first group of a
+    block may continue from earlier blocks, and the total that it brings along is a table of at most
+    one row per block.  ``order_cols`` must tell the rows of a group apart.
+    """
+    checkpoint_root(df.sparkSession)
+    n = blocks or _bucket_count(df, df.count(), None)
+    ranged = df.repartitionByRange(n, group_col, *order_cols).withColumn("_block", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("_block", group_col).agg(F.sum(value_col).alias("_total"))
+    earlier = Window.partitionBy(group_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (totals.withColumn("_carried", F.sum("_total").over(earlier)).where(F.col("_carried").isNotNull())
+               .select("_block", F.col(group_col).alias("_group"), "_carried"))
+    so_far = (Window.partitionBy("_block", group_col).orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    within = ranged.withColumn("_within", F.sum(value_col).over(so_far))
+    same = (within["_block"] == carried["_block"]) & within[group_col].eqNullSafe(carried["_group"])
+    return within.join(F.broadcast(carried), same, "left").select(
+        *[within[c] for c in df.columns], (F.coalesce("_within", F.lit(0)) + F.coalesce("_carried", F.lit(0))).alias(sum_col))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.dates import utc_day
+from kirana.functions.prices import parse_price
+from kirana.operators.cleaning import dedup_keep_first
 from kirana.operators.positions import consecutive_pair_counts
 
 
@@ -239,3 +241,39 @@ def customer_repeat_rate(customers: DataFrame, orders: DataFrame) -> DataFrame:
             .groupBy("join_year")
             .agg(F.count("*").alias("buyers"), F.count_if(F.col("_orders") > 1).alias("repeat_buyers"))
             .withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers")))
+
+
+def daily_status_levels(log: DataFrame) -> DataFrame:
+    """How many orders stood in each status at the end of each day, from the first entry's day to the last's.
+
+    Each order gives a change only on days on which its status changes: one order more in the new status and one less
+    in the one before.  Changes are summed per status and day, then over time, and only these sums are spread
+    over the calendar.
+    """
+    entries = log.where("status is not null").select("order_id", "status", "changed_at", "log_id", utc_day("changed_at").alias("day"))
+    by_day = entries.groupBy("order_id", "day").agg(F.max_by("status", F.struct("changed_at", "log_id")).alias("status"))
+    before = F.lag("status").over(Window.partitionBy("order_id").orderBy("day"))
+    changes = (by_day.withColumn("before", before).where("before is null or before != status")
+               .select("day", F.explode(F.array(F.struct("status", F.lit(1).alias("n")),
+                                                F.struct(F.col("before").alias("status"), F.lit(-1).alias("n")))).alias("change"))
+               .groupBy("day", "change.status").agg(F.sum("change.n").alias("n")).where("status is not null"))
+    in_time = Window.partitionBy("status").orderBy("day")
+    last = entries.agg(F.date_add(F.max("day"), 1).alias("end"))
+    levels = (changes.withColumn("orders", F.sum("n").over(in_time)).withColumn("next", F.lead("day").over(in_time))
+              .crossJoin(F.broadcast(last)))  # one row
+    until = F.date_sub(F.coalesce("next", "end"), 1)
+    return levels.where("orders > 0").select(F.explode(F.sequence("day", until)).alias("day"), "status", "orders")
+
+
+def seller_report(catalogue: DataFrame) -> DataFrame:
+    """Products, ratings and mean discount from initial to final price of each seller, one row per product counted.
+
+    A product is its first row in the file; rows without a seller are those of 'Unknown Seller'.
+    """
+    rows = dedup_keep_first(catalogue.select("line_no", "product_id", "seller_name", "rating", "ratings_count",
+                                             "initial_price", "final_price"), ["product_id"])
+    initial, final = parse_price("initial_price"), parse_price("final_price")
+    discount = F.when((initial > 0) & (final > 0), 100 * (initial - final) / initial)
+    return rows.groupBy(F.coalesce("seller_name", F.lit("Unknown Seller")).alias("seller_name")).agg(
+        F.count("*").alias("products"), F.sum(F.coalesce("ratings_count", F.lit(0))).alias("ratings_count"),
+        F.avg(F.when(~F.isnan("rating"), F.col("rating"))).alias("mean_rating"), F.avg(discount).alias("mean_discount_pct"))

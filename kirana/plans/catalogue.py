@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions.prices import parse_price
 from kirana.functions import quantity as qty
-from kirana.operators import cleaning, profiling
+from kirana.operators import cleaning, profiling, reports
 from kirana.operators.positions import exact_median
 from kirana.operators.sketches import approx_median
 from kirana.schemas import CATALOGUE
@@ -338,3 +338,20 @@ SELECT * FROM (
   UNION ALL SELECT 9, 'final_price', 'string', COUNT(final_price) FROM catalogue_raw
   UNION ALL SELECT 10, 'availability', 'string', COUNT(availability) FROM catalogue_raw)
 """
+
+
+def seller_report(spark: SparkSession, source: str) -> DataFrame:
+    """Products, ratings and mean discount per seller."""
+    return reports.seller_report(load_table(spark, source, "catalogue_raw"))
+
+
+SELLER_REPORT_SQL = f"""
+WITH f AS (SELECT * FROM catalogue_raw QUALIFY ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY line_no) = 1),
+     i AS (SELECT line_no, {_PRICE_EXPR.replace("final_price", "initial_price")} AS initial FROM catalogue_raw),
+     p AS ({PARSE_PRICES_SQL})
+SELECT COALESCE(seller_name, 'Unknown Seller') AS seller_name, COUNT(*) AS products,
+       CAST(SUM(COALESCE(ratings_count, 0)) AS BIGINT) AS ratings_count,
+       AVG(CASE WHEN NOT isnan(rating) THEN rating END) AS mean_rating,
+       AVG(CASE WHEN initial > 0 AND price > 0 THEN 100 * (initial - price) / initial END) AS mean_discount_pct
+FROM f JOIN i USING (line_no) JOIN p USING (line_no) GROUP BY 1
+"""

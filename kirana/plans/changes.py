@@ -6,8 +6,11 @@ version); without an explicit output folder, that is a fresh run folder under th
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kirana.functions.dates import stamp_date
 from kirana.operators import changes as chg
 from kirana.operators.integrity import apply_defaults as _apply_defaults
 from kirana.schemas import CUSTOMERS, ORDERS, PRODUCTS
@@ -147,3 +150,18 @@ SELECT order_id, customer_id, order_date, status, total_amount FROM shop_orders
 UNION ALL
 SELECT order_id, customer_id, CAST(order_ts AT TIME ZONE 'UTC' AS DATE), status, total_amount FROM valid
 """
+
+
+def stamp_order_date(spark: SparkSession, source: str, as_of: dt.date | None = None) -> DataFrame:
+    """Incoming orders dated with the day on which they are entered (``as_of``, by default today in UTC)."""
+    today = as_of or dt.datetime.now(dt.timezone.utc).date()
+    orders = chg.with_default_status(load_table(spark, source, "incoming_orders").select(
+        "order_id", "customer_id", "status", "total_amount").distinct())
+    return stamp_date(orders, "order_date", today).select("order_id", "customer_id", "order_date", "status", "total_amount")
+
+
+STAMP_ORDER_DATE_SQL = """
+SELECT DISTINCT order_id, customer_id, CAST(now() AT TIME ZONE 'UTC' AS DATE) AS order_date,
+       COALESCE(status, 'Pending') AS status, total_amount
+FROM incoming_orders
+"""

@@ -83,3 +83,19 @@ SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, COUNT(*) AS del
        MAX(date_diff('day', o.order_date, CAST(d.delivered_at AT TIME ZONE 'UTC' AS DATE))) AS max_days
 FROM o JOIN d ON o.order_id = d.order_id GROUP BY 1
 """
+
+
+def daily_status_levels(spark: SparkSession, source: str) -> DataFrame:
+    """Orders per status at the end of every day, from the status log."""
+    return reports.daily_status_levels(load_table(spark, source, "order_status_log"))
+
+
+DAILY_STATUS_LEVELS_SQL = """
+WITH e AS (SELECT order_id, status, changed_at, log_id, CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM order_status_log WHERE status IS NOT NULL),
+     d AS (SELECT order_id, day, arg_max(status, (changed_at, log_id)) AS status FROM e GROUP BY order_id, day),
+     h AS (SELECT order_id, status, day, LEAD(day) OVER (PARTITION BY order_id ORDER BY day) AS until FROM d),
+     c AS (SELECT CAST(unnest(generate_series((SELECT MIN(day) FROM e), (SELECT MAX(day) FROM e), INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT c.day, h.status, COUNT(*) AS orders FROM c JOIN h ON h.day <= c.day AND (h.until IS NULL OR c.day < h.until)
+GROUP BY c.day, h.status
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kirana.operators import analytics as ops
-from kirana.operators import reports
+from kirana.operators import baskets, reports
 from kirana.sources.tables import load_table
 
 
@@ -376,3 +376,17 @@ SELECT c.join_year, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE o.n > 1) AS repea
        COUNT(*) FILTER (WHERE o.n > 1) / COUNT(*) AS repeat_share
 FROM c JOIN o ON c.customer_id = o.customer_id GROUP BY c.join_year
 """
+
+
+def bought_together(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` products most often found in the same orders."""
+    return baskets.bought_together(load_table(spark, source, "order_items"), k)
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id, product_id FROM order_items),
+     p AS (SELECT a.product_id, b.product_id AS partner_id, COUNT(*) AS orders
+           FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT product_id, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY orders DESC, partner_id) AS rank, partner_id, orders
+FROM p QUALIFY rank <= 5
+"""

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Order date spellings: month/day/year with slashes, ISO year-month-day, day-month-year with dashes.
-_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_DMY = r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$"
+_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_DMY = r"^([0-9]{2})-([0-9]{2})-([0-9]{4})\z"
 
 
 def _iso_text(year: Column, month: Column, day: Column) -> Column:

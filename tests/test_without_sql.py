@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kirana.plans import catalogue, feeds, jobs
+from kirana.sources.versions import current_version
 from tests.compare import assert_same, duckdb_rows
 
 FOLDERS = ["sf0.01", "odd"]
@@ -102,10 +103,11 @@ def test_clean_catalogue_matches_sql_except_quantity(spark, folder, out_dir):
     assert report.duplicates == int(stats[0][0][1])
     assert report.nulls_after["rating"] == 0 and report.nulls_after["seller_name"] == 0
     assert report.zero_prices == cleaned.where(F.col("price") == 0).count()
-    files = sorted(f for f in os.listdir(f"{out_dir}/cleaned_catalogue") if f.endswith(".csv"))
+    written = f"{current_version(spark, out_dir)}/cleaned_catalogue"
+    files = sorted(f for f in os.listdir(written) if f.endswith(".csv"))
     in_file_order = []
     for f in files:
-        with open(f"{out_dir}/cleaned_catalogue/{f}", encoding="utf-8", newline="") as fh:
+        with open(f"{written}/{f}", encoding="utf-8", newline="") as fh:
             reader = csv.reader(fh)
             assert next(reader)[:2] == ["line_no", "product_id"]
             in_file_order.extend(int(row[0]) for row in reader)
