@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.dates import utc_day
-from kirana.operators.integrity import apply_defaults, failed_rules, flag_membership
+from kirana.operators.integrity import apply_defaults, failed_rules, flag_membership, keys_of_batch
 from kirana.schemas import ORDER_ITEMS, ORDER_STATUSES, ORDERS
 
 STATUS_DEFAULT = ORDERS.defaults["status"]
@@ -31,8 +31,8 @@ def validate_incoming_orders(incoming: DataFrame, orders: DataFrame, customers:
     rows = with_default_status(incoming)
     conflicts = (rows.distinct().groupBy("order_id").agg(F.count("*").alias("_versions"))
                  .where(F.col("_versions") > 1).select("order_id"))
-    rows = flag_membership(rows, "customer_id", customers.select("customer_id"), "_known_customer")
-    rows = flag_membership(rows, "order_id", orders.select("order_id"), "_stored")
+    rows = flag_membership(rows, "customer_id", keys_of_batch(rows, "customer_id", customers.select("customer_id")), "_known_customer")
+    rows = flag_membership(rows, "order_id", keys_of_batch(rows, "order_id", orders.select("order_id")), "_stored")
     rows = flag_membership(rows, "order_id", conflicts, "_conflict")
     checks = {
         "not_null": ~(F.col("order_id").isNull() | F.col("customer_id").isNull()
@@ -65,11 +65,6 @@ def valid_order_rows(validated: DataFrame) -> DataFrame:
     return as_order_rows(validated.where("valid").drop("valid", "failed_rules").distinct())
 
 
-def append_valid_orders(orders: DataFrame, validated: DataFrame) -> DataFrame:
-    """The orders table followed by the valid incoming rows, each distinct row once."""
-    return orders.select(*ORDERS.columns).unionByName(valid_order_rows(validated))
-
-
 def net_movements(moves: DataFrame) -> DataFrame:
     """Net stock change per product, each move id counted once."""
     return (moves.select("move_id", "product_id", "delta").dropDuplicates(["move_id"])
@@ -120,18 +115,18 @@ def batch_violations(batch_orders: DataFrame, batch_items: DataFrame, customers:
     """
     bo = with_default_status(batch_orders.distinct())
     bi = batch_items.distinct()
-    bo = flag_membership(bo, "customer_id", customers.select("customer_id"), "_known_customer")
-    bo = flag_membership(bo, "order_id", orders.select("order_id"), "_exists")
+    bo = flag_membership(bo, "customer_id", keys_of_batch(bo, "customer_id", customers.select("customer_id")), "_known_customer")
+    bo = flag_membership(bo, "order_id", keys_of_batch(bo, "order_id", orders.select("order_id")), "_exists")
     order_rules = {
         "unknown_customer": F.col("_known_customer"),
         "order_exists": ~F.col("_exists"),
         "bad_status": F.col("status").isin(*ORDER_STATUSES),
         "negative_total": F.col("total_amount") >= 0,
     }
-    known_orders = bo.select("order_id").unionByName(orders.select("order_id"))
-    bi = flag_membership(bi, "item_id", items.select("item_id"), "_item_exists")
+    known_orders = bo.select("order_id").unionByName(keys_of_batch(bi, "order_id", orders.select("order_id")))
+    bi = flag_membership(bi, "item_id", keys_of_batch(bi, "item_id", items.select("item_id")), "_item_exists")
     bi = flag_membership(bi, "order_id", known_orders, "_order_known")
-    bi = flag_membership(bi, "product_id", products.select("product_id"), "_product_known")
+    bi = flag_membership(bi, "product_id", keys_of_batch(bi, "product_id", products.select("product_id")), "_product_known")
     item_rules = {
         "item_exists": ~F.col("_item_exists"),
         "unknown_order": F.col("_order_known"),
@@ -164,12 +159,3 @@ def reduce_stock(products: DataFrame, lines: DataFrame) -> DataFrame:
 def batch_additions(batch_orders: DataFrame, batch_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows a batch appends to the orders and order-lines tables (each distinct row once)."""
     return as_order_rows(batch_orders.distinct()), as_item_rows(batch_items.distinct())
-
-
-def apply_batch(orders: DataFrame, items: DataFrame, products: DataFrame,
-                batch_orders: DataFrame, batch_items: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three tables after a batch: orders and lines appended, stock reduced by summed quantities."""
-    new_orders, new_items = batch_additions(batch_orders, batch_items)
-    return (orders.select(*ORDERS.columns).unionByName(new_orders),
-            items.select(*ORDER_ITEMS.columns).unionByName(new_items),
-            reduce_stock(products, batch_items.distinct()))

@@ -47,14 +47,6 @@ def null_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return _stack(counts, entries, ["column_name", "missing"], ["STRING", "BIGINT"])
 
 
-def distinct_key_count(df: DataFrame, keys: list[str]) -> F.Column:
-    """Aggregate: distinct key combinations, where NULLs equal each other.
-
-    ``count(DISTINCT struct(...))`` counts a struct of NULLs as a value, unlike ``count(DISTINCT k)``.
-    """
-    return F.count_distinct(F.struct(*[F.col(k) for k in keys]))
-
-
 def duplicate_count(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row: rows that repeat an earlier row's key (rows minus distinct keys)."""
     per_key = df.groupBy(*keys).agg(F.count("*").alias("n"))

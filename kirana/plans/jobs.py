@@ -24,8 +24,8 @@ from kirana.operators.positions import exact_median
 from kirana.schemas import CATALOGUE, ORDER_TABLES, TableSpec
 from kirana.session import new_run_dir
 from kirana.sources.csv import read_csv, write_csv
-from kirana.sources.tables import load_table, read_written, table_path, write_table
-from kirana.sources.versions import new_version, publish
+from kirana.sources.tables import load_table, read_version, read_written, table_path, write_table
+from kirana.sources.versions import appended_folders, current_version, new_version, publish, write_appended_folders
 
 # Rows of one CSV file of the cleaned catalogue: values may span lines, so one task reads a whole file.
 ROWS_PER_CSV_FILE = 250_000
@@ -207,14 +207,27 @@ def load_order_tables(spark: SparkSession, source: str, out_dir: str | None = No
 
 # --- one batch of incoming orders ---------------------------------------------------------------
 
+def current_order_tables(spark: SparkSession, source: str, output_dir: str) -> dict[str, DataFrame]:
+    """The order tables of ``source`` with every batch that :func:`place_orders_job` applied into ``output_dir``."""
+    tables = {n: load_table(spark, source, n) for n in ORDER_TABLES}
+    applied = current_version(spark, output_dir)
+    if applied:
+        tables["shop_products"] = read_written(spark, f"{applied}/tables/shop_products", tables["shop_products"].schema)
+        for name in ("shop_orders", "order_items"):
+            tables[name] = read_version(spark, tables[name].schema, table_path(source, name), *appended_folders(
+                spark, output_dir, name))
+    return tables
+
+
 def place_orders_job(spark: SparkSession, source: str, batch_id: int, output_dir: str) -> DataFrame:
     """Apply batch ``batch_id`` all or nothing; returns the violations (empty when applied).
 
     Only when the batch breaks no rule are its orders and lines written, as folders appended to the
     stored orders and lines tables (which are never copied), together with the product table with
     reduced stock.  The three are published as one version; a refused batch publishes nothing.
+    The batch is judged against the tables as the last batch applied into ``output_dir`` left them.
     """
-    t = {n: load_table(spark, source, n) for n in ORDER_TABLES}
+    t = current_order_tables(spark, source, output_dir)
     batch_orders = load_table(spark, source, "incoming_orders").where(F.col("batch_id") == batch_id)
     batch_items = load_table(spark, source, "incoming_items").where(F.col("batch_id") == batch_id)
     violations = chg.batch_violations(batch_orders, batch_items, t["shop_customers"], t["shop_orders"],
@@ -229,6 +242,7 @@ def place_orders_job(spark: SparkSession, source: str, batch_id: int, output_dir
         write_table(new_orders, f"{version}/appended/shop_orders")
         write_table(new_items, f"{version}/appended/order_items")
         write_table(chg.reduce_stock(t["shop_products"], batch_items.distinct()), f"{version}/tables/shop_products")
+        write_appended_folders(spark, version, ["shop_orders", "order_items"])
         publish(spark, version)
     return found
 

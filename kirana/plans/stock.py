@@ -1,11 +1,14 @@
-"""Jobs over stock: daily balances, and stock shared out among pending orders."""
+"""Jobs over stock: daily balances, stock shared out among pending orders, and units of cancelled orders returned."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kirana.operators import stock
-from kirana.sources.tables import load_table
+from kirana.operators.components import stored
+from kirana.session import new_run_dir
+from kirana.sources.tables import load_table, load_tables, write_table
+from kirana.sources.versions import new_version, publish
 
 
 def daily_stock_balance(spark: SparkSession, source: str) -> DataFrame:
@@ -44,3 +47,31 @@ SELECT order_id, product_id, CAST(units AS BIGINT) AS units,
        bool_and(available >= units) OVER (PARTITION BY order_id) AS complete
 FROM a
 """
+
+
+def cancel_orders(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """The units that orders reported as cancelled return to stock, per product.
+
+    Publishes the orders and products after the cancellation as one version: both or neither.
+    """
+    t = load_tables(spark, source, "shop_products", "shop_orders", "order_items", "order_status_log")
+    cancelled = stored(stock.newly_cancelled(t["shop_orders"], t["order_status_log"]), "cancelled-orders")
+    returned = stored(stock.returned_units(t["shop_products"], cancelled, t["order_items"]), "returned-units")
+    version = new_version(out_dir or new_run_dir(spark, "cancel_orders"))
+    for name, table in stock.cancelled_tables(t["shop_orders"], t["shop_products"], cancelled, returned).items():
+        write_table(table, f"{version}/tables/{name}")
+    publish(spark, version)
+    return returned
+
+
+CANCEL_ORDERS_SQL = """
+WITH l AS (SELECT order_id, arg_max(status, (changed_at, log_id)) AS logged FROM order_status_log
+           WHERE status IS NOT NULL GROUP BY order_id),
+     c AS (SELECT DISTINCT o.order_id FROM shop_orders o JOIN l ON o.order_id = l.order_id
+           WHERE logged = 'Cancelled' AND o.status IS DISTINCT FROM 'Cancelled'),
+     s AS (SELECT product_id, MIN(stock_qty) AS stock FROM shop_products GROUP BY product_id)
+SELECT i.product_id, COUNT(DISTINCT i.order_id) AS orders, CAST(SUM(quantity) AS BIGINT) AS units_returned,
+       CAST(MIN(stock) + SUM(quantity) AS BIGINT) AS stock_after
+FROM (SELECT DISTINCT * FROM order_items WHERE quantity > 0) i JOIN c ON i.order_id = c.order_id
+JOIN s ON i.product_id = s.product_id GROUP BY i.product_id
+"""

@@ -2,7 +2,7 @@
 
 from kirana.streaming.intake import stream_order_intake
 from kirana.streaming.jobs import (stream_daily_product_demand, stream_hourly_order_revenue,
-                                   stream_order_status, stream_stock_ledger)
+                                   stream_order_status, stream_stock_ledger, stream_stock_levels)
 
 __all__ = ["stream_daily_product_demand", "stream_hourly_order_revenue", "stream_order_intake",
-           "stream_order_status", "stream_stock_ledger"]
+           "stream_order_status", "stream_stock_ledger", "stream_stock_levels"]
