@@ -46,10 +46,10 @@ def byte_level_alphabet() -> dict[str, int]:
 def span_ends(starts: np.ndarray, stops: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The byte at which each token ends, from the byte spans of the characters that it touches and its own size.
 
-    A span's end is exact unless the next token starts before it: then both hold bytes of one character, and the
-    tokens' sizes since the last exact end tell how far each reaches.
+    A span's end is exact unless the next token starts before it or the span is empty: then several tokens hold the
+    bytes of one character, and their sizes since the last exact end tell how far each reaches.
     """
-    exact = np.append(starts[1:] >= stops[:-1], True)
+    exact = np.append((starts[1:] >= stops[:-1]) & (stops[:-1] > starts[:-1]), True)
     written = np.cumsum(sizes)
     last = np.maximum.accumulate(np.where(exact, np.arange(len(exact)), -1))
     since = np.where(last >= 0, written - written[last], written)

@@ -19,11 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from kirana.llm.textarrays import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
+REMEMBERED_PAIRS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,7 +48,7 @@ class Vocabulary:
         self.lengths = {tail: sorted(set().union(*(lengths.get(tail[i:], ()) for i in range(len(tail)))), reverse=True)
                         for tail in lengths}
         self._whole: dict[int, bool] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by both ids in one integer, which takes half the room of a tuple
 
     def merged(self, data: bytes) -> list[int]:
         """Merge neighbours of the lowest rank until none can be merged: the definition of BPE."""
@@ -66,10 +68,11 @@ class Vocabulary:
         return known
 
     def follows(self, before: int, token: int) -> bool:
-        known = self.pairs.get((before, token))
+        known = self.pairs.get(before << 32 | token)
         if known is None:
-            known = self.merged(self.tokens[before] + self.tokens[token]) == [before, token]
-            self.pairs[before, token] = known
+            if len(self.pairs) >= REMEMBERED_PAIRS:
+                self.pairs.clear()
+            known = self.pairs[before << 32 | token] = self.merged(self.tokens[before] + self.tokens[token]) == [before, token]
         return known
 
 
@@ -94,7 +97,7 @@ class PrefixTokens:
                 if not start:
                     if vocabulary.stands(token):
                         return token
-                elif vocabulary.pairs.get((last[start], token)) or vocabulary.follows(last[start], token):
+                elif vocabulary.pairs.get(last[start] << 32 | token) or vocabulary.follows(last[start], token):
                     return token
         raise ValueError("the vocabulary lacks a token for a single byte")
 
@@ -186,35 +189,43 @@ def _encoder(shared: Broadcast) -> TextEncoder:
     return _encoders[id(shared.value)]
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
-    """Per row of ``docs``: its id and ``token_ids``, the ids of its whole text as 32-bit little-endian integers."""
+def _decoded(ids: list[bytes | None], tokens: dict[int, bytes]) -> pa.Array:
+    return pa.array([None if row is None else b"".join(map(tokens.__getitem__, np.frombuffer(row, "<u4").tolist()))
+                     for row in ids], pa.binary())
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text",
+                 decode: bool = False) -> DataFrame:
+    """Per row of ``docs``: its id and ``token_ids``, the ids of its whole text as 32-bit little-endian integers.
+
+    With ``decode``, the ids are decoded again in the same worker and ``text_bytes`` holds what they stand for.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
-        for part in slices(batches, "text", 8 << 20):
+        for part in slices(batches, "text"):
             ids = encoder.encode([text or "" for text in part.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.binary())], ["id", "token_ids"])
+            found = [pa.array(ids, pa.binary()), *([_decoded(ids, encoder.vocabulary.tokens)] if decode else [])]
+            yield pa.RecordBatch.from_arrays([part.column("id"), *found], schema.names)
 
     read = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-    kind = read.schema["id"].dataType.simpleString()
-    return read.mapInArrow(run, f"id {kind}, token_ids binary").withColumnRenamed("id", id_column)
+    schema = StructType([read.schema["id"], *[StructField(name, BinaryType())
+                                              for name in ("token_ids", *(["text_bytes"] if decode else []))]])
+    return read.mapInArrow(run, schema).withColumnRenamed("id", id_column)
 
 
 def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "token_ids") -> DataFrame:
     """``encoded`` with ``text_bytes``, the bytes that the ids stand for (null ids: null)."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
+    encoded = encoded.drop("text_bytes")
+    schema = StructType([*encoded.schema, StructField("text_bytes", BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in shared.value.items()}
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [None if ids is None else b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                         for ids in part.column(ids_column).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
-                                                 [*part.schema.names, "text_bytes"])
+                yield pa.RecordBatch.from_arrays([*part.columns, _decoded(part.column(ids_column).to_pylist(), tokens)], schema.names)
 
-    return encoded.mapInArrow(run, f"{fields}, text_bytes binary")
+    return encoded.mapInArrow(run, schema)

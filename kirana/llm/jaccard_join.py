@@ -31,8 +31,9 @@ PERCENT = 75
 LEAST_COUNT_GROUPS = 64
 LEAF_POINTS = 64
 ORDERED_SHINGLES = 1 << 19
-COUNTED_AT_ONCE = 4_000_000
-REPORTED_COUNT = 8
+COUNTED_AT_ONCE = 400_000
+REPORTED_COUNT = 4
+SLICE_BYTES = 512 << 10  # hashing takes about 50 times this much memory
 
 
 def _sets(part: pa.RecordBatch) -> list[np.ndarray]:
@@ -85,7 +86,7 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])],
                                               ["shingle", "times"])
 
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             held += _sets(part)
             if sum(map(len, held)) > COUNTED_AT_ONCE:
                 yield report()
@@ -115,7 +116,7 @@ def shingle_routes(docs: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, times = shared.value
         seen: set[int] = set()
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             sets = _sets(part)
             nodes = [int(mix(found * np.uint64(len(found) * 2 + 1)).sum(dtype=np.uint64) >> np.uint64(1)) if len(found)
                      else None for found in sets]
@@ -195,7 +196,7 @@ def verified(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], percent:
     ``texts`` gives (b, text) for a table of nodes ``b``.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             sets = pa.array([found.tobytes() for found in _sets(part)], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("b"), sets], ["b", "shingles"])
 

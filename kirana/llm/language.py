@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from kirana.llm.samples import label_sample
 from kirana.llm.textarrays import slices, text_buffers
@@ -76,6 +77,8 @@ def _tree(texts: list[bytes], symbols: np.ndarray, width: int, contexts: int, fi
 def learn(texts: dict[str, list[str]], contexts: int = CONTEXTS_PER_LANGUAGE) -> ContextTrees:
     """Context trees from sample texts by language; letter case is ignored."""
     languages = sorted(texts)
+    if not languages:
+        return ContextTrees([], np.zeros(0, np.int32), np.zeros(256, np.int32), np.zeros((0, 1)), np.zeros((0, 1), np.int32))
     raw = {language: [text.lower().encode() for text in texts[language]] for language in languages}
     used = sorted(set().union(*(set(text) for part in raw.values() for text in part)))
     symbols = np.full(256, len(used), np.int32)  # the last column stands for every byte never seen
@@ -129,11 +132,11 @@ def identify(docs: DataFrame, trees: ContextTrees, text_column: str = "text") ->
     """``docs`` with ``lang_pred`` and ``lang_score``, the prediction's share of the likelihood of all languages.
 
     Null texts, texts without a letter, and every text if no language was learned are ``und`` with
-    score 0.  Columns of those names are replaced.
+    score 0.  Equal code lengths go to the language first in the alphabet.  Columns of those names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
     kept = docs.drop("lang_pred", "lang_score")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
+    schema = StructType([*kept.schema, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
@@ -149,7 +152,6 @@ def identify(docs: DataFrame, trees: ContextTrees, text_column: str = "text") ->
                 best = bits.argmin(axis=1)
                 score = 1 / np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)
             names = [trees.languages[i] if ok else UNDETERMINED for i, ok in zip(best, known)]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(score * known)],
-                                             [*part.schema.names, "lang_pred", "lang_score"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(score * known)], schema.names)
 
-    return kept.mapInArrow(run, f"{fields}, lang_pred string, lang_score double")
+    return kept.mapInArrow(run, schema)

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from kirana.llm.samples import label_sample
 from kirana.llm.textarrays import Words, mix, slices
@@ -47,11 +48,14 @@ def encode_passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     of_word = np.repeat(first, counts) + (np.arange(len(words.starts)) - np.repeat(words.of[:-1], counts)) // PASSAGE_WORDS
     opens = np.flatnonzero(np.diff(of_word, prepend=-1))
     starts = words.starts[opens]
-    of_byte = np.repeat(of_word[opens], np.diff(np.append(starts, len(words.data))))
+    nexts = np.append(starts[1:], len(words.data))
+    stops = np.minimum(nexts, words.offsets[text[of_word[opens]] + 1])  # blanks before the next text are not this one's
+    of_byte = np.repeat(np.stack([of_word[opens], np.full(len(opens), len(text))], 1).ravel(),
+                        np.stack([stops - starts, nexts - stops], 1).ravel())
     kinds = _kind[words.data[starts[0]:]]
     pairs = of_byte[1:] * (N_KINDS * N_KINDS) + kinds[:-1] * N_KINDS + kinds[1:]
-    table = np.bincount(pairs[of_byte[1:] == of_byte[:-1]], minlength=len(text) * N_KINDS * N_KINDS)
-    table = table.reshape(len(text), -1).astype(np.float32)
+    table = np.bincount(pairs[of_byte[1:] == of_byte[:-1]], minlength=(len(text) + 1) * N_KINDS * N_KINDS)
+    table = table.reshape(len(text) + 1, -1)[:-1].astype(np.float32)
     features[:, :-3] = np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
     size = np.bincount(of_word, minlength=len(text))
     marks = mix(words.hashes(True) ^ mix(of_word.astype(np.uint64) + np.uint64(1)))
@@ -152,13 +156,13 @@ def score_quality(docs: DataFrame, model: AttentionModel, text_column: str = "te
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.drop("quality_score")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
+    schema = StructType([*kept.schema, StructField("quality_score", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_column):
             features, text = encode_passages(part.column(text_column))
-            scores = shared.value.predict(features, np.flatnonzero(np.diff(text, prepend=-1)))
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())],
-                                             [*part.schema.names, "quality_score"])
+            # Rounded, as sums over a batch differ in their last digits with its size.
+            scores = np.round(shared.value.predict(features, np.flatnonzero(np.diff(text, prepend=-1))), 9)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], schema.names)
 
-    return kept.mapInArrow(run, f"{fields}, quality_score double")
+    return kept.mapInArrow(run, schema)

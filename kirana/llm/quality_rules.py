@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kirana.llm.samples import label_sample
 from kirana.llm.textarrays import Words, slices, windows
@@ -83,7 +84,7 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     twice or more.  Columns of those names are replaced.
     """
     kept = docs.drop(*COUNTS)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
+    schema = StructType([*kept.schema, *[StructField(name, LongType()) for name in COUNTS]])
     symbols, capitals = np.zeros(256, bool), np.zeros(256, bool)
     symbols[list(SYMBOLS.encode())] = capitals[65:91] = True
 
@@ -103,10 +104,9 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
             columns = [np.diff(words.of), per_text((np.cumsum(solid)[:-1] > 0) & starts_char),
                        per_text(symbols[words.data]), [_duplicate_lines(t) for t in part.column(text_column).to_pylist()],
                        [_repeated(h) for h in within], per_text(capitals[words.data]), [len(np.unique(h)) for h in within]]
-            yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(c, pa.int64()) for c in columns)],
-                                             [*part.schema.names, *COUNTS])
+            yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(c, pa.int64()) for c in columns)], schema.names)
 
-    return kept.mapInArrow(run, f"{fields}, " + ", ".join(f"{name} long" for name in COUNTS))
+    return kept.mapInArrow(run, schema)
 
 
 def _grown(rows: pd.DataFrame, bad: np.ndarray) -> Rule:

@@ -42,12 +42,11 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")))
 
 
-def with_rule_verdict(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def with_rule_verdict(docs: DataFrame, rules: list, text_column: str = "text") -> DataFrame:
     """``docs`` with their counts, ``base_failed`` for too few or too repetitive words, and ``kept``."""
-    rules = quality_rules.learn_from(docs, labels)
     base_failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
     rejected_by = quality_rules.verdict(rules)
-    return (quality_rules.text_statistics(docs)
+    return (quality_rules.text_statistics(docs, text_column)
             .select("*", base_failed.alias("base_failed"), (~base_failed & rejected_by.isNull()).alias("kept"),
                     rejected_by.alias("rejected_by")))
 
@@ -55,15 +54,14 @@ def with_rule_verdict(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word and line counts of each document and whether the fixed limits and learned rules keep it."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return with_rule_verdict(docs, _table(spark, folder, "labels")).select(
+    return with_rule_verdict(docs, quality_rules.learn_from(docs, _table(spark, folder, "labels"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of each document with digests of its ids and of the text decoded from them."""
     ranks = _ranks("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(_table(spark, folder, "documents"), ranks)
-    return byte_bpe.decode_tokens(encoded, ranks).select(
+    return byte_bpe.encode_texts(_table(spark, folder, "documents"), ranks, decode=True).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text_bytes", 256).alias("decoded_sha256"))
 

@@ -27,6 +27,7 @@ SHARD_SEQUENCES = 16_384
 ROUNDS = 4
 #: Closes every record: one more id 0, which the line separator of Spark's text writer supplies.
 RECORD_END = "\0\0"
+_READ_BACK = "slot long, shard long, place long, tokens binary"
 
 
 def training_slots(ordinals: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -105,7 +106,10 @@ def write_training_order(docs: DataFrame, ranks: dict[bytes, int], folder: str,
 
 def read_training_order(spark: SparkSession, folder: str, first_slot: int = 0, sequence_tokens: int = SEQUENCE_TOKENS,
                         shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """(slot, shard, place, tokens) from ``first_slot`` on; shards before it are not opened."""
+    """(slot, shard, place, tokens) from ``first_slot`` on; shards before it are not opened.
+
+    A folder that an empty table was written to gives no rows.
+    """
     stride = 2 * sequence_tokens + len(RECORD_END)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +124,9 @@ def read_training_order(spark: SparkSession, folder: str, first_slot: int = 0, s
                          pa.array([data[at * stride:(at + 1) * stride - 2].to_pybytes() for at in places.tolist()],
                                   pa.binary())], ["slot", "shard", "place", "tokens"])
 
-    files = spark.read.format("binaryFile").load(folder).where(F.col("shard") >= first_slot // shard_sequences)
+    files = spark.read.format("binaryFile").load(folder)
+    if "shard" not in files.columns:
+        return spark.createDataFrame([], _READ_BACK)
+    files = files.where(F.col("shard") >= first_slot // shard_sequences)
     return files.select(F.col("shard").cast("long"), "content").mapInArrow(
-        run, "slot long, shard long, place long, tokens binary")
+        run, _READ_BACK)
