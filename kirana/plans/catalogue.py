@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions.prices import parse_price
 from kirana.functions import quantity as qty
-from kirana.operators import cleaning, profiling, reports
+from kirana.operators import cleaning, matching, profiling, reports
 from kirana.operators.positions import exact_median
 from kirana.operators.sketches import approx_median
 from kirana.schemas import CATALOGUE
@@ -355,3 +355,30 @@ SELECT COALESCE(seller_name, 'Unknown Seller') AS seller_name, COUNT(*) AS produ
        AVG(CASE WHEN initial > 0 AND price > 0 THEN 100 * (initial - price) / initial END) AS mean_discount_pct
 FROM f JOIN i USING (line_no) JOIN p USING (line_no) GROUP BY 1
 """
+
+
+def compare_market_prices(spark: SparkSession, source: str) -> DataFrame:
+    """The shop's prices beside those of catalogue listings with similar names."""
+    return matching.compare_market_prices(load_table(spark, source, "shop_products"), _catalogue(spark, source))
+
+
+# Unicode white space, as the pattern of the SQL dialect does not cover it by a class.
+_SQL_SPACE = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
+def _sql_words(text: str) -> str:
+    return f"list_distinct(list_filter(regexp_split_to_array(lower({text}), '{_SQL_SPACE}'), lambda w: w <> ''))"
+
+
+COMPARE_MARKET_PRICES_SQL = f"""
+WITH f AS (SELECT line_no, title FROM catalogue_raw QUALIFY ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY line_no) = 1),
+     p AS ({PARSE_PRICES_SQL}),
+     l AS (SELECT line_no, price, {_sql_words("title")} AS words FROM f JOIN p USING (line_no) WHERE price > 0 AND title IS NOT NULL),
+     s AS (SELECT DISTINCT product_id, {_sql_words("concat_ws(' ', brand, product_name)")} AS words FROM shop_products),
+     m AS (SELECT DISTINCT s.product_id, l.line_no, l.price FROM s JOIN l
+           ON len(list_intersect(s.words, l.words)) > 0
+           AND 2 * len(list_intersect(s.words, l.words)) >= len(list_distinct(list_concat(s.words, l.words)))),
+     o AS (SELECT product_id, MIN(unit_price) AS list_price FROM shop_products GROUP BY 1)
+SELECT m.product_id, o.list_price, COUNT(*) AS listings, MIN(price) AS lowest_price, AVG(price) AS mean_price
+FROM m JOIN o ON m.product_id IS NOT DISTINCT FROM o.product_id GROUP BY 1, 2
+"""
