@@ -25,23 +25,25 @@ def _rarest_first(sets: DataFrame, counts: DataFrame) -> DataFrame:
 def similar_word_sets(left: DataFrame, right: DataFrame) -> DataFrame:
     """(words, other_words): every distinct ``words`` of ``left`` and of ``right`` that share at least half of all their words.
 
-    Two such sets have their rarest common word among the first ``n / 2 + 1`` of each, rarest first.
-    Only these words are joined on, so that frequent ones bring sets together only where a name has
-    few others, and a pair is kept at its rarest common word alone, which makes it unique.
+    Sets of ``n`` and ``m`` words must share at least a third of ``n + m``, so their rarest common word
+    is among the first ``n - (n + m) / 3 + 1`` of the one and ``m - (n + m) / 3 + 1`` of the other, rarest
+    first.  Sets are joined on these words and both sizes, which leaves frequent words out where
+    rarer ones decide, and a pair is kept at its rarest common word alone, which makes it unique.
+    A set takes part in up to about ``0.4 n * n`` rows, so this is meant for names, not for long texts.
     """
     counts = right.select("words").distinct().select(F.explode("words").alias("word")).groupBy("word").agg(
         F.count("*").alias("sets"))
 
-    def keyed(sets: DataFrame) -> DataFrame:
-        leading = F.slice("ordered", 1, F.floor(F.size("ordered") / 2).cast("int") + 1)
-        return _rarest_first(sets, counts).select("words", "ordered", F.explode(leading).alias("word"))
+    def keyed(sets: DataFrame, size: str, other_size: str) -> DataFrame:
+        ordered = _rarest_first(sets, counts).withColumn(size, F.size("words"))
+        sized = ordered.withColumn(other_size, F.explode(F.expr(f"sequence(int(ceil({size} / 2)), 2 * {size})")))
+        leading = F.expr(f"slice(ordered, 1, {size} - int(ceil(({size} + {other_size}) / 3)) + 1)")
+        return sized.withColumn("word", F.explode(leading))
 
-    others = keyed(right).withColumnsRenamed({"words": "other_words", "ordered": "other_ordered"})
+    others = keyed(right, "m", "n").withColumnsRenamed({"words": "other_words", "ordered": "other_ordered"})
     shared = F.array_intersect("ordered", "other_ordered")
-    sizes = F.size("words") + F.size("other_words")
-    return (keyed(left).join(others, "word")
-            .where((2 * F.least(F.size("words"), F.size("other_words")) >= F.greatest(F.size("words"), F.size("other_words")))
-                   & (shared[0] == F.col("word")) & (3 * F.size(shared) >= sizes))
+    return (keyed(left, "n", "m").join(others, ["word", "n", "m"])
+            .where((shared[0] == F.col("word")) & (3 * F.size(shared) >= F.col("n") + F.col("m")))
             .select("words", "other_words"))
 
 
