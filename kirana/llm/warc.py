@@ -25,26 +25,56 @@ DERIVED = ["record_id", "record_type", "refers_to", "target_uri", "date", "refer
 #: Ends every record; Spark's text writer puts it behind each row.
 RECORD_END = "\r\n\r\n"
 
-_hidden = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I)
-_title = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_link = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.S | re.I)
-_breaking = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|footer|form|h[1-6]|head|header|hr|li|"
-                       r"main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I)
-_tag = re.compile(r"</?[a-z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I)
+# Every pattern takes an open comment, tag or quote to the end of the page, so each match moves on and none is tried twice.
+_mark = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|"
+                   r"<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<fields>(?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?)*+)(?:>|\Z)",
+                   re.S | re.I)
+_field = re.compile(r"([^\s=/]++)(?:\s*+=\s*+(?:\"([^\"]*+)(?:\"|\Z)|'([^']*+)(?:'|\Z)|([^\s\"']\S*+)))?", re.S)
+_close = {name: re.compile(rf"</{name}(?=[\s/>]|\Z)", re.I) for name in ("script", "style", "template", "noscript", "title")}
+_breaking = frozenset("address article aside blockquote br dd div dl dt fieldset footer form h1 h2 h3 h4 h5 h6 head header hr li "
+                      "main nav ol option p pre section table td th title tr ul".split())
 
 
 def _digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _target(fields: str) -> str | None:
+    """The value of the first ``href`` among a tag's attributes."""
+    for field in _field.finditer(fields):
+        if field[1].lower() == "href":
+            return html.unescape(field[field.lastindex]).strip() if field.lastindex > 1 else None
+    return None
+
+
 def page_parts(page: str) -> tuple[str, list[str], str]:
-    """The title, link targets and visible text of a page, one line per block of text."""
-    page = _hidden.sub(" ", page)
-    title = _title.search(page)
-    links = [html.unescape("".join(found)).strip() for found in _link.findall(page)]
-    text = html.unescape(_tag.sub("", _breaking.sub("\n", _title.sub("\n", page))))
-    lines = (" ".join(line.split()) for line in text.split("\n"))
-    return " ".join(html.unescape(_tag.sub("", title[1])).split()) if title else "", links, "\n".join(filter(None, lines))
+    """The title, link targets and visible text of a page, one line per block of text.
+
+    The page is read once from start to end.  A tag, comment or script that is never closed reaches to
+    the end of the page, as in a browser; a title that is never closed is ordinary text.
+    """
+    title, links, text, at, last_title = None, [], [], 0, len(page)
+    while mark := _mark.search(page, at):
+        text.append(page[at:mark.start()])
+        at, name = mark.end(), (mark["name"] or "").lower()
+        text.append("\n" if name in _breaking else "" if name else " ")
+        if mark["end"] or not name:
+            continue
+        if name == "a" and (target := _target(mark["fields"])) is not None:
+            links.append(target)
+        elif name in _close and (name != "title" or at < last_title):
+            close = _close[name].search(page, at)
+            if name != "title":
+                text.append(" ")
+                at = close.start() if close else len(page)
+            elif close:
+                title = _mark.sub("", page[at:close.start()]) if title is None else title
+                at = close.start()
+            else:
+                last_title = at
+    text.append(page[at:])
+    lines = (" ".join(line.split()) for line in html.unescape("".join(text)).split("\n"))
+    return " ".join(html.unescape(title or "").split()), links, "\n".join(filter(None, lines))
 
 
 def _record(kind: str, content_type: str, response: dict, payload_digest: str, block: bytes) -> tuple:
