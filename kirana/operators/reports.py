@@ -17,6 +17,7 @@ from kirana.functions.dates import utc_day
 from kirana.functions.prices import parse_price
 from kirana.operators.cleaning import dedup_keep_first
 from kirana.operators.positions import consecutive_pair_counts
+from kirana.operators.spreading import TASK_ROWS, tasks_for
 
 
 def _line_net(q="quantity", p="unit_price", d="discount_pct"):
@@ -68,13 +69,19 @@ def category_sales(items: DataFrame, products: DataFrame) -> DataFrame:
                  F.sum("net").cast("decimal(38,6)").alias("net_revenue")))
 
 
-def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders whose stored total differs from the discounted sum of their lines."""
-    lines = (items.repartition("order_id").distinct()
+def order_total_reconciliation(orders: DataFrame, items: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Orders whose stored total differs from the discounted sum of their lines.
+
+    Both tables are dealt out by order once, over tasks of about ``task_rows`` rows; everything else
+    happens within these tasks, whose memory therefore does not grow with the tables.
+    """
+    tasks = tasks_for(items, items.count() + orders.count(), task_rows)
+    lines = (items.repartition(tasks, "order_id").distinct()
              .where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
              .groupBy("order_id")
              .agg(F.sum(_line_net()).alias("net"), F.sum(_line_gross()).alias("gross")))
-    o = orders.select("order_id", "total_amount").distinct().where(F.col("total_amount").isNotNull())
+    o = (orders.select("order_id", "total_amount").where(F.col("total_amount").isNotNull())
+         .repartition(tasks, "order_id").distinct())
     joined = o.join(lines, "order_id", "left")
     net = F.coalesce(F.col("net"), F.lit(0)).cast("decimal(38,6)")
     gross = F.coalesce(F.col("gross"), F.lit(0)).cast("decimal(38,2)")

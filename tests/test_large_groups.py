@@ -66,6 +66,15 @@ def test_large_orders_are_paired_in_parts(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_totals_are_compared_in_as_many_tasks_as_the_rows_need(spark):
+    orders = spark.createDataFrame([(i, Decimal(i % 3)) for i in range(2000)], "order_id long, total_amount decimal(12,2)")
+    items = spark.createDataFrame([(i, i, 1, Decimal(1), 0) for i in range(2000)],
+                                  "item_id long, order_id long, quantity int, unit_price decimal(10,2), discount_pct int")
+    got = reports.order_total_reconciliation(orders, items, task_rows=100).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.order_id: r.difference for r in got} == {i: i % 3 - 1 for i in range(2000) if i % 3 != 1}
+    assert len({r.task for r in got}) > 30
+
+
 def test_accounts_linked_in_a_chain_and_by_one_email(spark):
     chain = [(i, f"Mail{j}@x") for i in range(300) for j in (i, i + 1)]
     shared = [(i, "ALL@x" if i % 2 else "all@x") for i in range(1000, 3000)]
