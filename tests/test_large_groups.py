@@ -66,6 +66,15 @@ def test_large_orders_are_paired_in_parts(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_pairs_are_ranked_in_as_many_tasks_as_their_number_needs(spark):
+    lines = spark.createDataFrame([(o, 3 * o + i) for o in range(1000) for i in range(3)], "order_id long, product_id long")
+    got = baskets.bought_together(lines, task_rows=100).withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.product_id, r["rank"], r.partner_id, r.orders) for r in got} == {
+        (3 * o + i, rank, 3 * o + j, 1) for o in range(1000) for i in range(3)
+        for rank, j in enumerate(sorted({0, 1, 2} - {i}), 1)}
+    assert len({r.task for r in got}) > 30
+
+
 def test_totals_are_compared_in_as_many_tasks_as_the_rows_need(spark):
     orders = spark.createDataFrame([(i, Decimal(i % 3)) for i in range(2000)], "order_id long, total_amount decimal(12,2)")
     items = spark.createDataFrame([(i, i, 1, Decimal(1), 0) for i in range(2000)],
