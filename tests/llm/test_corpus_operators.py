@@ -118,6 +118,15 @@ def test_prefix_encoder_equals_rank_merging():
     assert table.tokens() == table.vocabulary.merged(b"the irraonal interesting")
 
 
+@needs_tokenizers
+def test_pieces_of_unevenly_spaced_texts_are_encoded_once():
+    encoder = byte_bpe.TextEncoder(byte_bpe.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")))
+    texts = ["two  blanks\n\nbetween words", " a blank first"]
+    ids = encoder.encode(texts)
+    encoder.vocabulary = None
+    assert encoder.encode(texts[::-1]) == ids[::-1]
+
+
 @needs_tokenizers
 def test_packing_and_shards_hold_every_id_once(spark, out_dir):
     ranks = byte_bpe.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
