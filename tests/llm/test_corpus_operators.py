@@ -74,6 +74,24 @@ def test_exact_repeats_are_found_among_variants_of_one_passage(spark):
     assert met >= {(doc, order.index(v)) for doc, v in enumerate(order) if order.index(v) < doc}
 
 
+def _near_copies_around_a_common_text() -> list[str]:
+    """Made-up texts: 40 words are common to all; texts i and i + 40 also share the words around these, but for one."""
+    common, *rest = _texts(21, 161, 40)
+    begins, ends, before, after = (rest[i::4] for i in range(4))
+    texts = []
+    for edited in ("one", "other"):
+        for begin, end, *around in zip(begins, ends, before, after):
+            around = around if edited == "one" else [" ".join(reversed(text.split())) for text in around]
+            texts.append(" ".join([around[0], *begin.split()[:5], edited, common, *end.split()[:5], around[1]]))
+    return texts
+
+
+def test_near_copies_are_found_around_a_text_common_to_many(spark):
+    found = repeated_passages.repeated_passages(_frame(spark, _near_copies_around_a_common_text()))
+    met = {(r.doc_id, r.source_doc_id) for r in found.collect() if r.n_words >= 50}
+    assert met >= {(i + 40, i) for i in range(40)}
+
+
 def test_similar_vectors_match_brute_force(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(30, 16))
