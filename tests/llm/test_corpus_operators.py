@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from kirana.llm import (byte_bpe, jaccard_join, language, packing, quality_model, quality_rules, queries, repeated_passages,
                         token_shards, vector_dedup, warc)
 
@@ -92,6 +93,14 @@ def test_near_copies_are_found_around_a_text_common_to_many(spark):
     assert met >= {(i + 40, i) for i in range(40)}
 
 
+def test_corpus_pipeline_cuts_near_copies_around_a_text_common_to_many(spark):
+    texts = _near_copies_around_a_common_text()
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, _frame(spark, texts), "").collect()}
+    common = _texts(21, 1, 40)[0]
+    assert [left[i] for i in range(40)] == texts[:40]
+    assert not [i for i in range(40, 80) if common in left[i]]
+
+
 def test_similar_vectors_match_brute_force(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(30, 16))
