@@ -93,6 +93,21 @@ def test_near_copies_are_found_around_a_text_common_to_many(spark):
     assert met >= {(i + 40, i) for i in range(40)}
 
 
+def test_near_copies_are_found_between_two_other_passages(spark):
+    """Made-up texts: 40 words are common to all; texts i + 80 and i + 120 also share 12 words on each side, which texts i and i + 40 hold."""
+    common, *rest = _texts(31, 161, 60)
+    common = " ".join(common.split()[:40])
+    begins, ends, before, after = (rest[i::4] for i in range(4))
+    texts = [f"{passage} {text}" for passage, text in zip(begins + ends, before + after)]
+    for begin, end, *around in zip(begins, ends, before, after):
+        first, last = (" ".join(reversed(text.split())) for text in around)
+        texts.append(" ".join([first, *begin.split()[-12:], "one", common, *end.split()[:12], last]))
+    texts += [f"{begin} other {common} {end}" for begin, end in zip(begins, ends)]
+    found = repeated_passages.repeated_passages(_frame(spark, texts)).collect()
+    met = {(r.doc_id, r.source_doc_id) for r in found if r.n_words >= 50}
+    assert met >= {(i + 120, source) for i in range(40) for source in (i, i + 40, i + 80)}
+
+
 def test_corpus_pipeline_cuts_near_copies_around_a_text_common_to_many(spark):
     texts = _near_copies_around_a_common_text()
     left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, _frame(spark, texts), "").collect()}
@@ -154,6 +169,17 @@ def test_pieces_of_unevenly_spaced_texts_are_encoded_once():
     assert encoder.encode(texts[::-1]) == ids[::-1]
 
 
+@needs_tokenizers
+def test_frequent_words_stay_encoded_when_others_are_forgotten(monkeypatch):
+    for name in ("REMEMBERED_WORDS", "REMEMBERED_PIECES"):
+        monkeypatch.setattr(byte_bpe, name, 4, raising=False)
+    encoder = byte_bpe.TextEncoder(byte_bpe.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")))
+    ids = [encoder.encode([f"a frequent word{i} more{i}", "a frequent"])[1] for i in range(8)]
+    assert not set(encoder.words) | set(encoder.words.older) >= {"word0", "more0"}
+    encoder.vocabulary = None
+    assert encoder.encode(["a frequent"]) == ids[:1]
+
+
 @needs_tokenizers
 def test_packing_and_shards_hold_every_id_once(spark, out_dir):
     ranks = byte_bpe.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
