@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -211,6 +213,17 @@ def test_segments_do_not_change_code_lengths():
     assert np.allclose(whole, bits)
 
 
+def test_text_counts_need_little_memory_for_large_batches(spark, monkeypatch):
+    docs = spark.createDataFrame([("",)], "text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, run, schema: run)
+    batch = pa.RecordBatch.from_arrays([pa.array(_texts(8, 20, 400) * 200)], ["text"])  # 8 MB
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in quality_rules.text_statistics(docs)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 4000 and peak < 60e6
+
+
 def test_odd_texts_have_defined_results(spark):
     docs = _frame(spark, ODD)
     trees = language.learn({"en": ["a b c"]})
